@@ -6,9 +6,11 @@ ties by w1 then w2 descending, and written as ``n<TAB>w1 w2`` lines in rank orde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import neighbour_pairs
+from tallyframe.operators.tokens import with_counted_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
 from tallyframe.sinks.text import write_ranked
@@ -46,3 +48,62 @@ def ranked_pairs_job(spark: SparkSession, input_path: str, output_path: str) ->
     order as one file in the new folder ``output_path``."""
     ranked = rank_pairs(count_pairs(file_pairs(read_text_folder(spark, input_path))))
     write_ranked(ranked, output_path, "n", ["w1", "w2"])
+
+
+def _pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return count_pairs(file_pairs(files_from_table(spark, tables_dir)))
+
+
+def top_pairs(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
+    """The ``top`` most frequent unordered pairs, ties by w1 then w2 ascending, ranked 1..top."""
+    order = [F.col("n").desc(), F.col("w1").asc(), F.col("w2").asc()]
+    best = _pair_counts(spark, tables_dir).orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "w1", "w2", "n")
+
+
+def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed neighbour pairs (first, second) of counted normalised words within lines."""
+    lines = lines_of(files_from_table(spark, tables_dir)).select("line")
+    lists = with_counted_words(lines)
+    kept = F.slice(F.col("norm"), F.lit(1), F.col("kept"))
+    pairs = lists.select(F.inline(neighbour_pairs(kept)))
+    return pairs.groupBy(F.col("a").alias("first"), F.col("b").alias("second")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def word_sides(counts: DataFrame) -> DataFrame:
+    """``(word, sides)``: each pair occurrence gives one side to w1 and one to w2."""
+    sides = counts.select(F.explode(F.array("w1", "w2")).alias("word"), "n")
+    return sides.groupBy("word").agg(F.sum("n").alias("sides"))
+
+
+def pair_association(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Pointwise mutual information of pairs seen at least ``min_count`` times."""
+    counts = _pair_counts(spark, tables_dir)
+    sides = word_sides(counts)
+    pairs_total = counts.agg(F.sum("n")).scalar().cast("double")
+    frequent = counts.where(F.col("n") >= min_count)
+    s1 = sides.select(F.col("word").alias("w1"), F.col("sides").alias("c1"))
+    s2 = sides.select(F.col("word").alias("w2"), F.col("sides").alias("c2"))
+    joined = frequent.join(s1, "w1").join(s2, "w2")
+    all_sides = pairs_total * F.lit(2.0)
+    pmi = F.log(
+        (F.col("n") / pairs_total) / ((F.col("c1") / all_sides) * (F.col("c2") / all_sides))
+    )
+    return joined.select("w1", "w2", "n", pmi.alias("pmi"))
+
+
+def pair_neighbors(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """For each word, its ``top`` most frequent partners by pair count, ties by partner
+    ascending. The ``rank <= top`` filter is cut per partition before the shuffle, so a word
+    with a huge number of partners moves only ``top`` rows per partition."""
+    counts = _pair_counts(spark, tables_dir)
+    forward = counts.select(F.col("w1").alias("word"), F.col("w2").alias("partner"), "n")
+    backward = counts.where(F.col("w1") != F.col("w2")).select(
+        F.col("w2").alias("word"), F.col("w1").alias("partner"), "n"
+    )
+    partners = forward.unionByName(backward)
+    order = Window.partitionBy("word").orderBy(F.col("n").desc(), F.col("partner").asc())
+    ranked = partners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("word", "rank", "partner", "n")

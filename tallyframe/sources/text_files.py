@@ -49,17 +49,20 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     return spread(files, "file_id")
 
 
-def lines_of(files: DataFrame, id_col: str = "file_id", body_col: str = "body") -> DataFrame:
-    """One row per line of every file: ``(file_id, line_no, line)``, numbered from 1.
+def lines_of(
+    files: DataFrame, id_col: str = "file_id", body_col: str = "body", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per line of every file: ``(file_id, *keep, line_no, line)``, numbered from 1.
 
     Lines end at CRLF, CR or LF; a final line end adds no line; blank lines are kept; a null or
     empty body has none. The explode runs where the file row already is, so no shuffle happens.
     """
     exploded = files.select(
         F.col(id_col).alias("file_id"),
+        *keep,
         F.posexplode(split_lines(F.col(body_col))).alias("pos", "line"),
     )
-    return exploded.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return exploded.select("file_id", *keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
