@@ -16,7 +16,11 @@ INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 def split_fields(line: Column, sep: str = ",") -> Column:
     """Array of the fields of a line, trailing empty fields dropped."""
     stripped = F.regexp_replace(line, f"{sep}+\\z", "")
-    return F.when(line == "", F.array(F.lit(""))).otherwise(F.split(stripped, sep, -1))
+    return (
+        F.when(line == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, sep, -1))
+    )
 
 
 def field(fields: Column, index: int) -> Column:
