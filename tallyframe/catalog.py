@@ -1,7 +1,7 @@
 """Every query of the library by name, for the command line and the test suite.
 
 Each entry takes (spark, tables_dir), reads the Parquet tables it needs from that folder and
-returns the result DataFrame without running it.
+returns the result DataFrame. Feed queries first bring their streaming job up to date.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import ballots, corpus, pairs, saved, taxes, vocabulary, words
+from tallyframe.plans import ballots, corpus, feed, pairs, saved, taxes, vocabulary, words
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": words.word_count,
@@ -71,4 +71,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cut_line_report": corpus.cut_line_report,
     "file_format_profile": corpus.file_format_profile,
     "duplicate_files": corpus.duplicate_files,
+    "feed_dedup": feed.feed_dedup,
+    "streaming_word_count": feed.streaming_word_count,
+    "streaming_ranked_words": feed.streaming_ranked_words,
+    "streaming_ranked_pairs": feed.streaming_ranked_pairs,
+    "windowed_word_count": feed.windowed_word_count,
+    "windowed_word_count_watermark": feed.windowed_word_count_watermark,
+    "late_feed_rows": feed.late_feed_rows,
+    "feed_source_gaps": feed.feed_source_gaps,
+    "feed_sessions": feed.feed_sessions,
 }

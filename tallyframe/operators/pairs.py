@@ -49,13 +49,19 @@ def pairs_in_lines(words: DataFrame, streams: Sequence[str], position: str) -> D
     )
 
 
-def bridge_pairs(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
-    """Pairs that join each line's first word to the carry from earlier lines (``pos`` 0)."""
+def carry_info(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+    """The narrow per-line record the carry needs: ``update`` (the word the carry becomes after
+    the line, or null when the line leaves it unchanged) and ``first`` (the line's first word
+    when a bridge into the line is possible, else null). Lines with neither are dropped."""
     size = F.size("t")
     update = F.when((size == 1) | (first_empty(F.col("t")) == 0), F.element_at("t", -1))
     first = F.when((size >= 2) & (F.element_at("t", 1) != ""), F.element_at("t", 1))
     info = words.select(*streams, position, update.alias("update"), first.alias("first"))
-    info = info.where(F.col("update").isNotNull() | F.col("first").isNotNull())
+    return info.where(F.col("update").isNotNull() | F.col("first").isNotNull())
+
+
+def bridges_from_info(info: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+    """Bridge pairs (``pos`` 0) joining each line's first word to the carry from earlier lines."""
     carried = carry_forward(info, streams, position, "update", "carry")
     bridged = carried.where(
         F.col("first").isNotNull() & F.col("carry").isNotNull() & (F.col("carry") != "")
@@ -64,6 +70,11 @@ def bridge_pairs(words: DataFrame, streams: Sequence[str], position: str) -> Dat
     return bridged.select(*streams, position, F.lit(0).alias("pos"), w1.alias("w1"), w2.alias("w2"))
 
 
+def bridge_pairs(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+    """Pairs that join each line's first word to the carry from earlier lines (``pos`` 0)."""
+    return bridges_from_info(carry_info(words, streams, position), streams, position)
+
+
 def line_pair_rows(
     lines: DataFrame, streams: Sequence[str] = ("file_id",), position: str = "line_no", line: str = "line"
 ) -> DataFrame:
