@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import ballots, corpus, feed, pairs, saved, taxes, vocabulary, words
+from tallyframe.plans import ballots, corpus, feed, incremental, pairs, saved, taxes, vocabulary, words
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": words.word_count,

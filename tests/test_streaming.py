@@ -159,3 +159,77 @@ def test_watermarked_hours_drop_late_arrivals(spark, tmp_path):
     got = sorted((r.window_start.hour, r.word, r.n) for r in read_batches(spark, table, "window_start TIMESTAMP, word STRING, n BIGINT").collect())
     assert (0, "a", 2) in got and (0, "b", 1) in got and (5, "c", 1) in got
     assert all(w != "late" for _, w, _ in got)
+
+
+def _land(src, dst, names):
+    for name in names:
+        os.rename(os.path.join(src, name), os.path.join(dst, name))
+
+
+def test_word_totals_merge_files_once(spark, tmp_path):
+    from tallyframe.streaming import files as file_jobs
+
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    staging.mkdir()
+    landing.mkdir()
+    bodies = {
+        "a.txt": "hello world\r\nworld",
+        "b.txt": "Hello  world.\n",
+        "c.txt": "",
+        "d.txt": "hello world\r\nworld",
+        "_SUCCESS": "not counted",
+    }
+    for name, body in bodies.items():
+        with open(staging / name, "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    table, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
+
+    def run_once():
+        stream = file_jobs.read_text_file_stream(spark, str(landing), max_files_per_trigger=1)
+        run(file_jobs.merge_word_totals(stream, table, checkpoint))
+
+    _land(staging, landing, ["a.txt", "_SUCCESS"])
+    run_once()
+    _land(staging, landing, ["b.txt", "c.txt", "d.txt"])
+    run_once()
+    run_once()
+    got = {r.word: r.n for r in summed(read_batches(spark, table, "word STRING, n BIGINT"), ["word"], ["n"]).collect()}
+    assert got == {"hello": 2, "world": 4, "Hello": 1, "world.": 1}
+
+
+def test_incremental_district_totals_across_restarts(spark, tmp_path):
+    from tallyframe.plans import ballots
+    from tallyframe.streaming import files as file_jobs
+
+    staging, landing = tmp_path / "staging", tmp_path / "landing"
+    staging.mkdir()
+    landing.mkdir()
+    csvs = {
+        "p1.csv": "Code for district,n,w,People\n1,x,x,10\n 1,x,x,3\n",
+        "p2.csv": "Code for district,n,w,People\n1,x,x,5\n2,x\n",
+        "p3.csv": "Code for district,n,w,People\n2,x,x,n/a\n2,x,x,7\n01,x,x,1\n",
+    }
+    for name, text in csvs.items():
+        with open(staging / name, "w", encoding="utf-8") as fh:
+            fh.write(text)
+    totals, bad, checkpoint = str(tmp_path / "totals"), str(tmp_path / "bad"), str(tmp_path / "checkpoint")
+
+    def run_once():
+        stream = file_jobs.read_csv_line_stream(spark, str(landing), max_files_per_trigger=1)
+        run(file_jobs.keep_district_totals(stream, totals, bad, checkpoint))
+
+    _land(staging, landing, ["p1.csv"])
+    run_once()
+    _land(staging, landing, ["p2.csv", "p3.csv"])
+    run_once()
+    kept = summed(read_batches(spark, totals, "district STRING, total BIGINT, lines BIGINT"), ["district"], ["total", "lines"])
+    assert sorted(map(tuple, kept.collect())) == [(" 1", 3, 1), ("01", 1, 1), ("1", 15, 2), ("2", 7, 1)]
+    reasons = sorted(r.reason for r in read_batches(spark, bad, "line STRING, reason STRING").collect())
+    assert reasons == ["bad_people", "short"]
+    # Everything at once, in batch, agrees with the kept totals.
+    lines = spark.createDataFrame(
+        [(None, f, None, line) for f, t in csvs.items() for line in t.splitlines()],
+        "line_id BIGINT, file_name STRING, line_no INT, line STRING",
+    )
+    batch = ballots.totals(ballots.typed_rows(lines))
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, kept.collect()))
