@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import ballots, corpus, feed, incremental, pairs, saved, taxes, vocabulary, words
+from tallyframe.plans import approx, ballots, corpus, feed, graph, incremental, pairs, saved, taxes, vocabulary, words
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": words.word_count,
@@ -80,4 +80,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_feed_rows": feed.late_feed_rows,
     "feed_source_gaps": feed.feed_source_gaps,
     "feed_sessions": feed.feed_sessions,
+    "word_totals_merge": incremental.word_totals_merge,
+    "incremental_district_totals": incremental.incremental_district_totals,
+    "approx_distinct_words": approx.approx_distinct_words,
+    "approx_distinct_pairs": approx.approx_distinct_pairs,
+    "approx_word_frequencies": approx.approx_word_frequencies,
+    "approx_heavy_words": approx.approx_heavy_words,
+    "sampled_word_frequencies": approx.sampled_word_frequencies,
+    "near_duplicate_files": approx.near_duplicate_files,
+    "word_graph_components": graph.word_graph_components,
+    "word_rank": graph.word_rank,
 }

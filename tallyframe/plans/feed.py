@@ -19,6 +19,7 @@ from tallyframe.functions.text import raw_words
 from tallyframe.operators.pairs import bridges_from_info
 from tallyframe.plans.pairs import rank_pairs
 from tallyframe.plans.words import rank_words
+from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import feed as jobs
 from tallyframe.streaming.kept import read_batches, summed
@@ -28,17 +29,6 @@ TABLE = "line_feed"
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for streaming checkpoints and kept tables: the session's checkpoint dir,
-    or else its warehouse folder, where the session keeps its tables."""
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return root.rstrip("/")
-
-
 def _work(spark: SparkSession, name: str, tables_dir: str) -> str:
     tag = format(zlib.crc32(tables_dir.rstrip("/").encode("utf-8")), "08x")
     return f"{work_root(spark)}/tallyframe-streams/{name}-{tag}"

@@ -1,7 +1,7 @@
 """Kept totals maintained by streaming jobs as input files land, read back as current results.
 
 Run over a folder of Parquet tables, the table file itself is the landing stream; the jobs keep
-their checkpoints and tables under the session's shared work folder (see ``feed.work_root``)."""
+their checkpoints and tables under the session's shared work folder (see ``session.work_root``)."""
 
 from __future__ import annotations
 
