@@ -56,3 +56,42 @@ def canonical_code(code: Column) -> Column:
     give '0'), so that ``01``, ``1`` and `` 1`` meet."""
     trimmed = F.btrim(code, F.lit("".join(chr(c) for c in range(0x21))))
     return F.regexp_replace(trimmed, "^0+(?=.)", "")
+
+
+# Line-level tests and field access. They give the same answers as splitting the line at
+# every comma with trailing empty fields dropped, but each is one pattern match or substring
+# call on the raw line, cheap enough to evaluate both in a filter and in a projection (Spark
+# pushes filters below projections and would otherwise repeat a full split per reference).
+
+
+def has_fields(line: Column, count: int) -> Column:
+    """True when the line has at least ``count`` fields (trailing empty fields dropped)."""
+    if count <= 0:
+        return F.lit(True)
+    if count == 1:
+        return (line == "") | line.rlike("[^,]")
+    return line.rlike("^(?:[^,]*,){%d}.*[^,]" % (count - 1))
+
+
+def field_text(line: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a line known to have more than ``index`` fields."""
+    return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
+
+
+def field_equals(line: Column, index: int, text: str) -> Column:
+    """True when field ``index`` exists and is exactly ``text``."""
+    return line.rlike("^(?:[^,]*,){%d}%s(?:,|\\z)" % (index, _quote(text)))
+
+
+def field_is_integer(line: Column, index: int) -> Column:
+    """True when field ``index`` exists and is integer text."""
+    return line.rlike("^(?:[^,]*,){%d}[+-]?[0-9]+(?:,|\\z)" % index)
+
+
+def field_integer_before_dot(line: Column, index: int) -> Column:
+    """True when field ``index`` exists and its part before the first '.' is integer text."""
+    return line.rlike("^(?:[^,]*,){%d}[+-]?[0-9]+(?:\\.[^,]*)?(?:,|\\z)" % index)
+
+
+def _quote(text: str) -> str:
+    return "".join("\\" + c if not c.isalnum() and c != " " else c for c in text)

@@ -36,6 +36,19 @@ _TRIM_AND_DELETE = (
 )
 
 
+# A raw word that normalises to empty: control characters other than the five separators,
+# then nothing but deleted marks and letter groups, then control characters again. The
+# lookarounds make it a whole raw word: preceded by the line start or a separator, followed by a
+# separator or the line end, and at least one character long.
+_EMPTIED_WORD = (
+    "(?<![^ \\t\\n\\r\\f])(?=[^ \\t\\n\\r\\f])"
+    "[\\x00-\\x08\\x0b\\x0e-\\x1f]*"
+    "(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*"
+    "[\\x00-\\x08\\x0b\\x0e-\\x1f]*"
+    "(?![^ \\t\\n\\r\\f])"
+)
+
+
 def split_lines(body: Column) -> Column:
     """Array of the lines of a text body.
 
@@ -81,6 +94,13 @@ def before_first_empty(words: Column) -> Column:
     return F.when(cut == 0, words).otherwise(F.slice(words, F.lit(1), cut - 1))
 
 
+def counted_part(line: Column) -> Column:
+    """The part of a line before its first raw word that normalises to empty (all of it when
+    there is none). Its raw words are exactly the words the ranked word count counts, so they
+    can be exploded and normalised one per row with generated code, without array lambdas."""
+    return F.regexp_replace(line, "(?s)" + _EMPTIED_WORD + ".*", "")
+
+
 def space_split(line: Column) -> Column:
     """Split a line for pair counting: strip U+0000..U+0020 from both ends, then split at
     every single space. Two spaces give an empty word; tabs stay inside words; a blank line

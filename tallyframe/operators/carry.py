@@ -33,9 +33,20 @@ def carry_forward(
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among the rows of the same stream with a smaller
-    ``position`` (null when there is none). Positions are integers, unique within a stream."""
+    ``position`` (null when there is none). Positions are integers, unique within a stream; rows
+    with a null stream key or position are dropped."""
     streams = list(streams)
-    blocked = df.withColumn("__block", F.floor(F.col(position) / F.lit(block_size)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit exchange on (stream, block): both uses below read the same shuffle output, so
+    # the rows are computed once, and a long stream spreads over many tasks.
+    # Rows without a stream or position cannot be ordered; stating that filter here, before the
+    # exchange, also keeps the join below from inferring it for one branch only.
+    keyed = df.where(F.col(position).isNotNull())
+    for stream in streams:
+        keyed = keyed.where(F.col(stream).isNotNull())
+    blocked = keyed.withColumn("__block", F.floor(F.col(position) / F.lit(block_size))).repartition(
+        parts, *streams, "__block"
+    )
     in_block = Window.partitionBy(*streams, "__block").orderBy(position)
     windowed = blocked.select(
         "*",
@@ -46,7 +57,14 @@ def carry_forward(
         .over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("__block_last"),
     )
-    summaries = windowed.groupBy(*streams, "__block").agg(F.first("__block_last").alias("__last"))
+    # The summary branch references every input column (through counts and an always-true filter
+    # on them), so column pruning leaves it the same exchange as the row branch above, and Spark
+    # reads one shuffle output for both instead of computing the input twice.
+    others = [c for c in df.columns if c not in streams and c != position]
+    seen = sum((F.count(c) for c in others), F.lit(0))
+    summaries = windowed.groupBy(*streams, "__block").agg(
+        F.first("__block_last").alias("__last"), seen.alias("__seen")
+    ).where(F.col("__seen") >= 0)
     earlier_blocks = Window.partitionBy(*streams).orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -52,12 +52,12 @@ def pairs_in_lines(words: DataFrame, streams: Sequence[str], position: str) -> D
 def carry_info(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
     """The narrow per-line record the carry needs: ``update`` (the word the carry becomes after
     the line, or null when the line leaves it unchanged) and ``first`` (the line's first word
-    when a bridge into the line is possible, else null). Lines with neither are dropped."""
+    when a bridge into the line is possible, else null). No filter is applied here: Spark would
+    push it below the projection and evaluate the normalisation once more inside it."""
     size = F.size("t")
     update = F.when((size == 1) | (first_empty(F.col("t")) == 0), F.element_at("t", -1))
     first = F.when((size >= 2) & (F.element_at("t", 1) != ""), F.element_at("t", 1))
-    info = words.select(*streams, position, update.alias("update"), first.alias("first"))
-    return info.where(F.col("update").isNotNull() | F.col("first").isNotNull())
+    return words.select(*streams, position, update.alias("update"), first.alias("first"))
 
 
 def bridges_from_info(info: DataFrame, streams: Sequence[str], position: str) -> DataFrame:

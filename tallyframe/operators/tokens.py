@@ -1,11 +1,16 @@
-"""Words of text lines: raw words, and the normalised words the ranked counts count."""
+"""Words of text lines: raw words, and the normalised words the ranked counts count.
+
+The counted words of a line are its raw words before the first one that normalises to empty.
+``counted_part`` cuts each line there with one regular expression, so the kept words can be
+exploded to rows and normalised with generated code rather than array lambdas.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import first_empty, normalize_words, raw_words
+from tallyframe.functions.text import counted_part, normalize_word, raw_words
 
 
 def raw_token_rows(lines: DataFrame) -> DataFrame:
@@ -17,35 +22,29 @@ def raw_token_rows(lines: DataFrame) -> DataFrame:
 
 
 def with_counted_words(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per line: ``raw`` (its raw words), ``norm`` (their normalised forms) and ``kept`` (how
-    many leading words count: those before the first word that normalises to empty).
-
-    The normalised array is built once, in its own projection, and reused by the later columns.
-    """
-    base = lines.select(*keep, raw_words(F.col(line)).alias("raw"))
-    normalised = base.select(*keep, "raw", normalize_words(F.col("raw")).alias("norm"))
-    cut = first_empty(F.col("norm"))
-    return normalised.select(
-        *keep, "raw", "norm", F.when(cut == 0, F.size("norm")).otherwise(cut - 1).alias("kept")
+    """Per line: ``raw`` (its raw words), ``counted`` (the raw words that count, a prefix of
+    ``raw``) and ``kept`` (how many count)."""
+    both = lines.select(
+        *keep,
+        raw_words(F.col(line)).alias("raw"),
+        raw_words(counted_part(F.col(line))).alias("counted"),
     )
+    return both.select(*keep, "raw", "counted", F.size("counted").alias("kept"))
 
 
 def counted_tokens(lines: DataFrame, keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
     """One row per counted word occurrence: ``keep`` columns, ``pos`` (1-based position among
     the line's raw words), ``raw`` and ``word`` (normalised, never empty)."""
-    lists = with_counted_words(lines, keep=keep)
-    zipped = F.slice(F.arrays_zip(F.col("raw"), F.col("norm")), F.lit(1), F.col("kept"))
-    exploded = lists.select(*keep, F.posexplode(zipped).alias("pos", "w"))
+    exploded = lines.select(*keep, F.posexplode(raw_words(counted_part(F.col("line")))).alias("pos", "raw"))
     return exploded.select(
         *keep,
         (F.col("pos") + 1).cast("int").alias("pos"),
-        F.col("w.raw").alias("raw"),
-        F.col("w.norm").alias("word"),
+        "raw",
+        normalize_word(F.col("raw")).alias("word"),
     )
 
 
 def counted_words(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per counted word occurrence with only ``keep`` columns and ``word``."""
-    lists = with_counted_words(lines, keep=keep)
-    kept = F.slice(F.col("norm"), F.lit(1), F.col("kept"))
-    return lists.select(*keep, F.explode(kept).alias("word"))
+    exploded = lines.select(*keep, F.explode(raw_words(counted_part(F.col("line")))).alias("raw"))
+    return exploded.select(*keep, normalize_word(F.col("raw")).alias("word"))

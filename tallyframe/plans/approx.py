@@ -19,8 +19,8 @@ from tallyframe.functions.text import raw_words
 from tallyframe.operators.minhash import shingle_sets, similar_pairs
 from tallyframe.operators.sketches import count_min_estimates, count_min_sketch
 from tallyframe.operators.tokens import counted_words
-from tallyframe.plans.pairs import file_pairs
-from tallyframe.sources.text_files import files_from_table, lines_of
+from tallyframe.plans.pairs import line_pairs_of
+from tallyframe.sources.text_files import files_from_table, text_lines
 
 # HLL sketches with 2^16 buckets: relative standard error about 0.4%.
 HLL_LG_K = 16
@@ -36,7 +36,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counted(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    lines = lines_of(_files(spark, tables_dir), keep=keep).drop("line_no")
+    lines = text_lines(spark, tables_dir, keep=keep).drop("line_no")
     return counted_words(lines, keep=keep)
 
 
@@ -53,7 +53,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct unordered neighbour pairs."""
-    pairs = file_pairs(_files(spark, tables_dir))
+    pairs = line_pairs_of(text_lines(spark, tables_dir))
     key = F.concat(F.length("w1").cast("string"), F.lit(":"), F.col("w1"), F.col("w2"))
     return pairs.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias("estimate"))
 
@@ -86,7 +86,7 @@ def sampled_word_frequencies(
 ) -> DataFrame:
     """Counted word frequencies of a Bernoulli sample of lines (each kept with probability
     ``fraction``), scaled up by 1 / ``fraction``."""
-    lines = lines_of(_files(spark, tables_dir)).sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = text_lines(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = counted_words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("word", (F.col("n").cast("double") / F.lit(fraction)).alias("est_n"))
 

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.records import (
     canonical_code,
-    field,
+    field_equals,
+    field_is_integer,
+    field_text,
+    has_fields,
     integer_or_null,
-    is_integer_text,
     quoted_fields,
-    split_fields,
 )
 from tallyframe.operators.ordering import number_rows
 from tallyframe.sinks.text import totals_line, write_lines, write_scalar, write_totals
@@ -37,25 +38,27 @@ TABLE = "ballot_lines"
 
 def parse_ballot_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, ``reason`` (null for good data lines and headers), ``district`` and
-    ``people_text`` to raw ``(line_id, file_name, line_no, line)`` rows."""
-    split = lines.select("*", split_fields(F.col("line")).alias("fields"))
-    district = field(F.col("fields"), 0)
-    people = field(F.col("fields"), 3)
-    is_header = F.coalesce(district == HEADER_MARK, F.lit(False))
+    ``people_text`` to raw ``(line_id, file_name, line_no, line)`` rows.
+
+    The checks are pattern tests on the raw line and the fields are substrings of it, so a
+    filter on them stays cheap wherever Spark evaluates it."""
+    line = F.col("line")
+    is_header = field_equals(line, 0, HEADER_MARK)
+    long_enough = has_fields(line, 4)
     reason = (
         F.when(is_header, F.lit(None).cast("string"))
-        .when(F.size("fields") < 4, F.lit("short"))
-        .when(~is_integer_text(people), F.lit("bad_people"))
+        .when(~long_enough, F.lit("short"))
+        .when(~field_is_integer(line, 3), F.lit("bad_people"))
     )
-    return split.select(
+    return lines.select(
         "line_id",
         "file_name",
         "line_no",
         "line",
         is_header.alias("is_header"),
         reason.alias("reason"),
-        district.alias("district"),
-        people.alias("people_text"),
+        F.when(has_fields(line, 1), field_text(line, 0)).alias("district"),
+        F.when(long_enough, field_text(line, 3)).alias("people_text"),
     )
 
 

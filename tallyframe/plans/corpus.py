@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import raw_words, split_lines
 from tallyframe.operators.tokens import with_counted_words
-from tallyframe.sources.text_files import files_from_table, lines_of
+from tallyframe.sources.text_files import files_from_table, text_lines
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files_from_table(spark, tables_dir)
 
 
-def line_word_counts(files: DataFrame, *keep: str) -> DataFrame:
-    """Per line: ``keep`` file columns, ``raw_words`` (how many) and ``counted`` (how many of
-    them count, i.e. come before the first word that normalises to empty)."""
-    lines = lines_of(files, keep=keep)
+def line_word_counts(lines: DataFrame, *keep: str) -> DataFrame:
+    """Per line of a ``lines`` frame: ``keep`` file columns, ``raw_words`` (how many) and
+    ``counted`` (how many of them count, i.e. come before the first word that normalises to
+    empty)."""
     counted = with_counted_words(lines, keep=("file_id", *keep, "line_no"))
     return counted.select("file_id", *keep, "line_no", F.size("raw").alias("raw_words"), F.col("kept").alias("counted"))
 
@@ -35,7 +35,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("body") == "", 1)).alias("empty_files"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"),
     )
-    per_line = line_word_counts(files, "dir").groupBy("dir").agg(
+    per_line = line_word_counts(text_lines(spark, tables_dir, keep=("dir",)), "dir").groupBy("dir").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("raw_words").cast("long").alias("raw_words"),
         F.sum("counted").cast("long").alias("counted_words"),
@@ -56,7 +56,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per number of raw words (0 for blank or white-space-only lines)."""
-    lines = lines_of(_files(spark, tables_dir))
+    lines = text_lines(spark, tables_dir)
     words = F.size(raw_words(F.col("line"))).cast("int").alias("words")
     return lines.groupBy(words).agg(F.count(F.lit(1)).alias("lines"))
 
@@ -64,7 +64,7 @@ def line_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cut_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with lines: lines, lines cut by the empty-word rule, raw words, and the raw
     words the cut discards (the emptied word and all after it)."""
-    per_line = line_word_counts(_files(spark, tables_dir))
+    per_line = line_word_counts(text_lines(spark, tables_dir))
     return per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("counted") < F.col("raw_words"), 1)).alias("cut_lines"),

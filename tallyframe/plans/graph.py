@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import connected_components, pagerank
-from tallyframe.plans.pairs import count_pairs, file_pairs
-from tallyframe.sources.text_files import files_from_table
+from tallyframe.plans.pairs import count_pairs, line_pairs_of
+from tallyframe.sources.text_files import text_lines
 
 
 def _pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_pairs(file_pairs(files_from_table(spark, tables_dir)))
+    return count_pairs(line_pairs_of(text_lines(spark, tables_dir)))
 
 
 def word_graph_components(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import neighbour_pairs
+from tallyframe.functions.text import neighbour_pairs, normalize_words
 from tallyframe.operators.tokens import with_counted_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
 from tallyframe.sinks.text import write_ranked
-from tallyframe.sources.text_files import files_from_table, lines_of, read_text_folder
+from tallyframe.sources.text_files import files_from_table, lines_of, text_lines, read_text_folder
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:
@@ -29,18 +29,23 @@ def rank_pairs(counts: DataFrame) -> DataFrame:
 
 
 def file_pairs(files: DataFrame) -> DataFrame:
-    """Pair occurrences of the files, the carry starting empty in each file."""
-    return line_pair_rows(lines_of(files), ["file_id"], "line_no")
+    """Pair occurrences of a ``files`` frame, the carry starting empty in each file."""
+    return line_pairs_of(lines_of(files))
+
+
+def line_pairs_of(lines: DataFrame) -> DataFrame:
+    """Pair occurrences of a ``lines`` frame, the carry starting empty in each file."""
+    return line_pair_rows(lines, ["file_id"], "line_no")
 
 
 def line_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, line_no, pos, w1, w2)``: every pair occurrence of the ``text_files`` table."""
-    return file_pairs(files_from_table(spark, tables_dir))
+    return line_pairs_of(text_lines(spark, tables_dir))
 
 
 def ranked_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked unordered neighbour pair counts of the ``text_files`` table."""
-    return rank_pairs(count_pairs(file_pairs(files_from_table(spark, tables_dir))))
+    return rank_pairs(count_pairs(line_pairs_of(text_lines(spark, tables_dir))))
 
 
 def ranked_pairs_job(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -51,7 +56,7 @@ def ranked_pairs_job(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def _pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_pairs(file_pairs(files_from_table(spark, tables_dir)))
+    return count_pairs(line_pairs_of(text_lines(spark, tables_dir)))
 
 
 def top_pairs(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
@@ -63,10 +68,9 @@ def top_pairs(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame
 
 def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed neighbour pairs (first, second) of counted normalised words within lines."""
-    lines = lines_of(files_from_table(spark, tables_dir)).select("line")
+    lines = text_lines(spark, tables_dir).select("line")
     lists = with_counted_words(lines)
-    kept = F.slice(F.col("norm"), F.lit(1), F.col("kept"))
-    pairs = lists.select(F.inline(neighbour_pairs(kept)))
+    pairs = lists.select(F.inline(neighbour_pairs(normalize_words(F.col("counted")))))
     return pairs.groupBy(F.col("a").alias("first"), F.col("b").alias("second")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.tokens import counted_tokens, counted_words
-from tallyframe.plans.words import count_normalized_words
-from tallyframe.sources.text_files import files_from_table, lines_of
+from tallyframe.plans.words import count_line_words
+from tallyframe.sources.text_files import files_from_table, text_lines
 
 
 def utc_day(ts: str):
@@ -25,31 +25,35 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files_from_table(spark, tables_dir)
 
 
-def _words_with(files: DataFrame, *keep: str) -> DataFrame:
-    """Counted word occurrences with ``keep`` file columns."""
-    return counted_words(lines_of(files, keep=keep).drop("line_no"), keep=("file_id", *keep))
+def _words_with(lines: DataFrame, *keep: str) -> DataFrame:
+    """Counted word occurrences with ``keep`` file columns of a ``lines`` frame."""
+    return counted_words(lines.drop("line_no"), keep=("file_id", *keep))
 
 
-def per_file_counts(files: DataFrame) -> DataFrame:
-    """``(file_id, word, n)``."""
-    return _words_with(files).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
+def _lines(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    return text_lines(spark, tables_dir, keep=keep)
+
+
+def per_file_counts(lines: DataFrame) -> DataFrame:
+    """``(file_id, word, n)`` of a ``lines`` frame."""
+    return _words_with(lines).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted normalised words per file."""
-    return per_file_counts(_files(spark, tables_dir))
+    return per_file_counts(_lines(spark, tables_dir))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: the number of files holding it and its total occurrences."""
-    per_file = per_file_counts(_files(spark, tables_dir))
+    per_file = per_file_counts(_lines(spark, tables_dir))
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (file, word): tf = share of the file's counted words, idf = ln(D / df), and their
     product; D counts files with at least one counted word."""
-    per_file = per_file_counts(_files(spark, tables_dir))
+    per_file = per_file_counts(_lines(spark, tables_dir))
     file_sizes = per_file.groupBy("file_id").agg(F.sum("n").alias("size"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     files_with_words = per_file.select(F.countDistinct("file_id")).scalar()
@@ -66,7 +70,7 @@ def top_words(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame
 
     ``orderBy().limit()`` plans as a per-partition top-k merged once, so only ``top`` rows per
     partition ever move; the final numbering runs over at most ``top`` rows."""
-    counts = count_normalized_words(_files(spark, tables_dir))
+    counts = count_line_words(_lines(spark, tables_dir))
     order = [F.col("n").desc(), F.col("word").asc()]
     best = counts.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "n")
@@ -77,7 +81,7 @@ def top_words_per_dir(spark: SparkSession, tables_dir: str, top: int = 10) -> Da
 
     A ``row_number() <= k`` filter lets Spark cut each partition to its local top k per folder
     before the shuffle, so one folder holding most of the text still moves few rows."""
-    words = _words_with(_files(spark, tables_dir), "dir")
+    words = _words_with(_lines(spark, tables_dir, "dir"), "dir")
     counts = words.groupBy("dir", "word").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("dir").orderBy(F.col("n").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -86,7 +90,7 @@ def top_words_per_dir(spark: SparkSession, tables_dir: str, top: int = 10) -> Da
 
 def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that occur exactly once in the corpus, with the file and line holding them."""
-    tokens = counted_tokens(lines_of(_files(spark, tables_dir)))
+    tokens = counted_tokens(_lines(spark, tables_dir))
     agg = tokens.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("file_id", "line_no")).alias("at")
     )
@@ -95,13 +99,13 @@ def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which raw spellings fold into each normalised word, with counts."""
-    tokens = counted_tokens(lines_of(_files(spark, tables_dir)), keep=())
+    tokens = counted_tokens(_lines(spark, tables_dir), keep=())
     return tokens.groupBy("word", "raw").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word length in code points: occurrences and distinct words."""
-    words = _words_with(_files(spark, tables_dir)).select("word")
+    words = _words_with(_lines(spark, tables_dir)).select("word")
     per_word = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return per_word.groupBy(F.length("word").alias("length")).agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_words")
@@ -110,15 +114,16 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_word_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (UTC day of file modification, word): occurrences in files modified that day."""
-    files = _files(spark, tables_dir).withColumn("day", utc_day("modified_at"))
-    words = _words_with(files, "day")
+    lines = text_lines(spark, tables_dir, keep=("modified_at",)).withColumn("day", utc_day("modified_at"))
+    words = _words_with(lines.drop("modified_at"), "day")
     return words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def new_words_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day with modified files: files modified that day and words first seen that day."""
     files = _files(spark, tables_dir).withColumn("day", utc_day("modified_at"))
-    first_days = _words_with(files, "day").groupBy("word").agg(F.min("day").alias("day"))
+    lines = text_lines(spark, tables_dir, keep=("modified_at",)).withColumn("day", utc_day("modified_at"))
+    first_days = _words_with(lines.drop("modified_at"), "day").groupBy("word").agg(F.min("day").alias("day"))
     new = first_days.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
     days = files.groupBy("day").agg(F.count(F.lit(1)).alias("files"))
     joined = days.join(new, "day", "left")
@@ -128,7 +133,7 @@ def new_words_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dir_word_contrast(spark: SparkSession, tables_dir: str, min_count: int = 20) -> DataFrame:
     """Per (folder, word) with at least ``min_count`` occurrences in the folder: lift = the
     word's share of the folder's counted words over its share of the corpus."""
-    words = _words_with(_files(spark, tables_dir), "dir")
+    words = _words_with(_lines(spark, tables_dir, "dir"), "dir")
     per_dir = words.groupBy("dir", "word").agg(F.count(F.lit(1)).alias("n_dir"))
     dir_sizes = per_dir.groupBy("dir").agg(F.sum("n_dir").alias("dir_size"))
     corpus = per_dir.groupBy("word").agg(F.sum("n_dir").alias("n"))

@@ -20,7 +20,7 @@ from tallyframe.functions.text import raw_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.tokens import counted_tokens, counted_words, raw_token_rows
 from tallyframe.sinks.text import write_ranked, write_totals
-from tallyframe.sources.text_files import files_from_table, lines_of, read_text_folder
+from tallyframe.sources.text_files import files_from_table, lines_of, text_lines, read_text_folder
 from tallyframe.sources.text_files import read_text_lines as read_text_lines
 
 
@@ -32,8 +32,13 @@ def count_raw_words(files: DataFrame) -> DataFrame:
 
 
 def count_normalized_words(files: DataFrame) -> DataFrame:
-    """``(word, n)`` for every distinct counted normalised word."""
-    words = counted_words(lines_of(files).select("line"))
+    """``(word, n)`` for every distinct counted normalised word of a ``files`` frame."""
+    return count_line_words(lines_of(files))
+
+
+def count_line_words(lines: DataFrame) -> DataFrame:
+    """``(word, n)`` for every distinct counted normalised word of a ``lines`` frame."""
+    words = counted_words(lines.select("line"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -50,17 +55,17 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked normalised word counts over the non-hidden files of the ``text_files`` table."""
-    return rank_words(count_normalized_words(files_from_table(spark, tables_dir)))
+    return rank_words(count_line_words(text_lines(spark, tables_dir)))
 
 
 def raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, line_no, pos, token)``: every raw word of every line."""
-    return raw_token_rows(lines_of(files_from_table(spark, tables_dir)))
+    return raw_token_rows(text_lines(spark, tables_dir))
 
 
 def normalized_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, line_no, pos, raw, word)``: every counted normalised word occurrence."""
-    return counted_tokens(lines_of(files_from_table(spark, tables_dir)))
+    return counted_tokens(text_lines(spark, tables_dir))
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> None:

@@ -65,6 +65,18 @@ def lines_of(
     return exploded.select("file_id", *keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def text_lines(
+    spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), table: str = "text_files"
+) -> DataFrame:
+    """Numbered lines of the non-hidden files of the ``text_files`` table, with ``keep`` file
+    columns, spread over the cluster by line when the scan is thin.
+
+    Spreading lines rather than files matters when a few files hold most of the text: their lines
+    land on every task instead of on the few that hold those files."""
+    files = visible_files(read_table(spark, tables_dir, table))
+    return spread(lines_of(files, keep=keep), "file_id", "line_no")
+
+
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines of every non-hidden file of the ``text_files`` table."""
-    return lines_of(files_from_table(spark, tables_dir))
+    return text_lines(spark, tables_dir)
