@@ -139,8 +139,11 @@ def count_words_by_hour_watermarked(
 ) -> StreamingQuery:
     """Hourly raw word counts that close each hour ``delay`` after the latest send time seen.
 
-    Messages sent before the watermark are dropped as late; de-duplication and window state are
-    evicted as the watermark passes, so state stays bounded. Each closed hour is written once."""
+    The watermark trails the latest send time by ``delay``. An hour is written once, in the
+    batch where the watermark passes its end; a message arriving after that is dropped (Spark
+    judges lateness against the previous batch's watermark, so a message in the very batch that
+    closes its hour still counts). De-duplication and window state are evicted as the watermark
+    passes, so state stays bounded."""
     timed = stream.withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
     words = timed.select("sent_at", F.explode(raw_words(F.col("line"))).alias("word"))
     counts = words.groupBy(F.window("sent_at", "1 hour"), "word").agg(F.count(F.lit(1)).alias("n"))

@@ -143,22 +143,28 @@ def test_watermarked_hours_drop_late_arrivals(spark, tmp_path):
     t = T0
     rows = [
         (1, "s", 1, t, t, "a b"),
-        (2, "s", 2, t + timedelta(minutes=30), t + timedelta(minutes=30), "a"),
-        (3, "s", 3, t + timedelta(hours=5), t + timedelta(hours=5), "c"),
-        # Sent in the first hour, arriving after the watermark has passed it: dropped.
-        (4, "s", 4, t + timedelta(minutes=10), t + timedelta(hours=6), "late"),
-        (5, "s", 5, t + timedelta(hours=9), t + timedelta(hours=9), "d"),
+        (2, "s", 2, t + timedelta(hours=5), t + timedelta(hours=5), "c"),
+        (3, "s", 3, t + timedelta(hours=9), t + timedelta(hours=9), "d"),
+        # Sent in the first hour, arriving after that hour was closed and written: dropped.
+        (4, "s", 4, t + timedelta(minutes=10), t + timedelta(hours=10), "late"),
+        (5, "s", 5, t + timedelta(hours=12), t + timedelta(hours=12), "e"),
     ]
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     for i, r in enumerate(rows):
-        write_feed_file(os.path.join(landing, f"feed-{i:03d}.parquet"), [r])
+        path = os.path.join(landing, f"feed-{i:03d}.parquet")
+        write_feed_file(path, [r])
+        # Files are taken oldest first; distinct modification times fix the arrival order.
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
     table = str(tmp_path / "hours")
     stream = jobs.read_feed_stream(spark, landing, glob="feed-*.parquet", max_files_per_trigger=1)
     run(jobs.count_words_by_hour_watermarked(stream, table, str(tmp_path / "checkpoint")))
-    got = sorted((r.window_start.hour, r.word, r.n) for r in read_batches(spark, table, "window_start TIMESTAMP, word STRING, n BIGINT").collect())
-    assert (0, "a", 2) in got and (0, "b", 1) in got and (5, "c", 1) in got
-    assert all(w != "late" for _, w, _ in got)
+    got = sorted(
+        (r.window_start.hour, r.word, r.n)
+        for r in read_batches(spark, table, "window_start TIMESTAMP, word STRING, n BIGINT").collect()
+    )
+    # Hour 12 is still open: the watermark (two hours behind 12:00) has not passed its end.
+    assert got == [(0, "a", 1), (0, "b", 1), (5, "c", 1), (9, "d", 1)]
 
 
 def _land(src, dst, names):
