@@ -80,6 +80,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_feed_rows": feed.late_feed_rows,
     "feed_source_gaps": feed.feed_source_gaps,
     "feed_sessions": feed.feed_sessions,
+    "feed_words_per_source": feed.feed_words_per_source,
+    "pair_counts_per_file": pairs.pair_counts_per_file,
     "word_totals_merge": incremental.word_totals_merge,
     "incremental_district_totals": incremental.incremental_district_totals,
     "approx_distinct_words": approx.approx_distinct_words,

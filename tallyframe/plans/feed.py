@@ -190,3 +190,10 @@ def feed_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSI
         "messages",
         "words",
     )
+
+
+def feed_words_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, word, n)``: raw word counts per feed source, each message counted once."""
+    msgs = messages_of(spark, tables_dir)
+    words = msgs.select("source", F.explode(raw_words(F.col("line"))).alias("word"))
+    return words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))

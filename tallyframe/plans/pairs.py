@@ -111,3 +111,10 @@ def pair_neighbors(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFr
     order = Window.partitionBy("word").orderBy(F.col("n").desc(), F.col("partner").asc())
     ranked = partners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("word", "rank", "partner", "n")
+
+
+def pair_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, w1, w2, n)``: unordered pair counts per file, bridges included. Summed over
+    files they give the ranked pair counts, so per-file results can be merged incrementally."""
+    pairs = line_pairs_of(text_lines(spark, tables_dir))
+    return pairs.groupBy("file_id", "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
