@@ -123,7 +123,7 @@ def windowed_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataF
 
 def messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed table's messages, one row each (batch de-duplication on msg_id)."""
-    return landed_messages(jobs.delivery_deltas(read_table(spark, tables_dir, TABLE)))
+    return jobs.delivery_deltas(read_table(spark, tables_dir, TABLE))
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str, late_seconds: int = 3600) -> DataFrame:

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, spread
 
 
 def lines_from_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A table of raw CSV lines: ``line_id, file_name, line_no, line``."""
-    return read_table(spark, tables_dir, table).select("line_id", "file_name", "line_no", "line")
+    """A table of raw CSV lines: ``line_id, file_name, line_no, line``, spread over the cluster
+    when its scan is thin and large (the per-line checks are light, so only a big thin scan
+    pays for the exchange)."""
+    lines = read_table(spark, tables_dir, table).select("line_id", "file_name", "line_no", "line")
+    return spread(lines, "line_id", min_bytes=64 << 20)
 
 
 def read_delimited_lines(spark: SparkSession, path: str) -> DataFrame:
