@@ -118,5 +118,8 @@ def neighbour_pairs(words: Column) -> Column:
 
 
 def unordered(a: Column, b: Column) -> tuple[Column, Column]:
-    """The byte-order smaller and larger of two words, so both directions count together."""
-    return F.least(a, b), F.greatest(a, b)
+    """The byte-order smaller and larger of two words, so both directions count together.
+
+    Both are declared non-null (the words never are), which keeps joins on them from inferring
+    a not-null filter that Spark would push below the projection and evaluate twice."""
+    return F.coalesce(F.least(a, b), F.lit("")), F.coalesce(F.greatest(a, b), F.lit(""))

@@ -40,11 +40,17 @@ def counted_tokens(lines: DataFrame, keep: tuple[str, ...] = ("file_id", "line_n
         *keep,
         (F.col("pos") + 1).cast("int").alias("pos"),
         "raw",
-        normalize_word(F.col("raw")).alias("word"),
+        _word(F.col("raw")).alias("word"),
     )
 
 
 def counted_words(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per counted word occurrence with only ``keep`` columns and ``word``."""
     exploded = lines.select(*keep, F.explode(raw_words(counted_part(F.col("line")))).alias("raw"))
-    return exploded.select(*keep, normalize_word(F.col("raw")).alias("word"))
+    return exploded.select(*keep, _word(F.col("raw")).alias("word"))
+
+
+def _word(raw):
+    # Never null (raw words are never null); saying so keeps joins on the word from inferring
+    # a not-null filter that Spark would push below this projection and evaluate twice.
+    return F.coalesce(normalize_word(raw), F.lit(""))

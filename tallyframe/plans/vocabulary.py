@@ -56,7 +56,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = per_file_counts(_lines(spark, tables_dir))
     file_sizes = per_file.groupBy("file_id").agg(F.sum("n").alias("size"))
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    files_with_words = per_file.select(F.countDistinct("file_id")).scalar()
+    files_with_words = file_sizes.agg(F.count(F.lit(1))).scalar()
     scored = per_file.join(file_sizes, "file_id").join(doc_freq, "word")
     tf = F.col("n").cast("double") / F.col("size").cast("double")
     idf = F.log(files_with_words.cast("double") / F.col("df").cast("double"))
