@@ -14,7 +14,7 @@ from tallyframe.operators.tokens import with_counted_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
 from tallyframe.sinks.text import write_ranked
-from tallyframe.sources.text_files import files_from_table, lines_of, text_lines, read_text_folder
+from tallyframe.sources.text_files import files_from_table, lines_of, read_folder_lines, text_lines
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def ranked_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_pairs_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Rank pairs of the text files under ``input_path``; write ``n<TAB>w1 w2`` lines in rank
     order as one file in the new folder ``output_path``."""
-    ranked = rank_pairs(count_pairs(file_pairs(read_text_folder(spark, input_path))))
+    ranked = rank_pairs(count_pairs(line_pairs_of(read_folder_lines(spark, input_path))))
     write_ranked(ranked, output_path, "n", ["w1", "w2"])
 
 

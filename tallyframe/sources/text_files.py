@@ -6,7 +6,7 @@ a table with one row per file, or a folder of text files on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import split_lines
@@ -49,6 +49,33 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     return spread(files, "file_id")
 
 
+def read_folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_no, line)`` for every line of the non-hidden files under ``path``, read
+    with Spark's splittable line reader, so one large file is read by many tasks.
+
+    Line numbers are built in two levels, without sorting a whole file in one task: each split
+    (file and block start) numbers its own lines in scan order, and a small table of per-split
+    line counts, ordered by block start within each file, gives every split its offset. LF, CR and
+    CRLF end a line and a final line end adds no line, as for the table input. ``file_id`` is a
+    64-bit hash of the file's full path."""
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("scan_pos"),
+    )
+    splits = raw.groupBy("file_id", "block").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("scan_pos").alias("first_pos")
+    )
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_id", "block", "first_pos", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset")
+    )
+    numbered = raw.join(offsets, ["file_id", "block"])
+    line_no = F.col("offset") + F.col("scan_pos") - F.col("first_pos") + F.lit(1)
+    return numbered.select("file_id", line_no.cast("int").alias("line_no"), "line")
+
+
 def lines_of(
     files: DataFrame, id_col: str = "file_id", body_col: str = "body", keep: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -117,3 +117,31 @@ def test_saved_key_keeps_inner_tabs_and_spaces(spark):
     df = spark.createDataFrame([("Ward 7\t12",), ("a\tb\t-3",)], "line string")
     got = sorted((r.key, r.total) for r in saved.parse_saved_lines(df).collect())
     assert got == [("Ward 7", 12), ("a\tb", -3)]
+
+
+def test_folder_lines_numbered_across_splits(spark, tmp_path):
+    import random
+
+    from tallyframe.sources.text_files import read_folder_lines
+
+    rnd = random.Random(1)
+    expected = []
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for f, end in enumerate(["\n", "\r\n", "\r"]):
+        lines = [" ".join(str(rnd.randint(0, 99)) for _ in range(rnd.randint(0, 12))) for _ in range(400 + f * 200)]
+        with open(folder / f"f{f}.txt", "w", newline="") as fh:
+            fh.write(end.join(lines) + (end if f != 1 else ""))
+        expected.append(lines)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 3
+        rows = read_folder_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_id, {})[r.line_no] = r.line
+    got = [[lines[i] for i in range(1, len(lines) + 1)] for lines in files.values()]
+    assert sorted(got, key=len) == sorted(expected, key=len)
