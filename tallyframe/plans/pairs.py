@@ -14,7 +14,7 @@ from tallyframe.operators.tokens import with_counted_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
 from tallyframe.sinks.text import write_ranked
-from tallyframe.sources.text_files import files_from_table, lines_of, read_folder_lines, text_lines
+from tallyframe.sources.text_files import lines_of, read_folder_lines, text_lines
 
 
 def count_pairs(pairs: DataFrame) -> DataFrame:

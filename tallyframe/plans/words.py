@@ -21,7 +21,6 @@ from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.tokens import counted_tokens, counted_words, raw_token_rows
 from tallyframe.sinks.text import write_ranked, write_totals
 from tallyframe.sources.text_files import files_from_table, lines_of, read_folder_lines, text_lines
-from tallyframe.sources.text_files import read_text_lines as read_text_lines
 
 
 def count_raw_words(files: DataFrame) -> DataFrame:
@@ -58,6 +57,11 @@ def ranked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_words(count_line_words(text_lines(spark, tables_dir)))
 
 
+def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, line_no, line)``: every line of the non-hidden files, numbered from 1."""
+    return text_lines(spark, tables_dir).select("file_id", "line_no", "line")
+
+
 def raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, line_no, pos, token)``: every raw word of every line."""
     return raw_token_rows(text_lines(spark, tables_dir))
