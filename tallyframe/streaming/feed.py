@@ -85,8 +85,14 @@ def normalized_word_deltas(batch: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def utc_hour(ts: str):
+    """A timestamp cut down to the whole UTC hour, whatever the session time zone."""
+    hour_us = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / hour_us) * hour_us)
+
+
 def hourly_word_deltas(batch: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("sent_at")).alias("window_start")
+    hour = utc_hour("sent_at").alias("window_start")
     words = batch.select(hour, F.explode(raw_words(F.col("line"))).alias("word"))
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
 

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from tallyframe.plans import feed
 
 from conftest import write_tables
@@ -52,3 +54,19 @@ def test_late_rows_and_gaps(spark, tmp_path):
     assert late == [(2, 3601)]
     gaps = sorted(tuple(r) for r in feed.feed_source_gaps(spark, tables).collect())
     assert gaps == [("a", 3, 5, 2, 4), ("b", 1, 2, 1, 1)]
+
+
+def test_hour_and_day_buckets_are_utc_in_any_session_zone(spark):
+    from tallyframe.plans.vocabulary import utc_day
+    from tallyframe.streaming.feed import utc_hour
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = spark.sql("SELECT timestamp'2026-03-01 23:20:00 UTC' AS t").select(
+            F.unix_micros(utc_hour("t")).alias("h"), utc_day("t").alias("d")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.h == int(datetime(2026, 3, 1, 23, tzinfo=timezone.utc).timestamp()) * 1_000_000
+    assert str(row.d) == "2026-03-01"
