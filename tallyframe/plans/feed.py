@@ -29,9 +29,14 @@ TABLE = "line_feed"
 SESSION_GAP_SECONDS = 30 * 60
 
 
+# Part of every streaming job's folder name. Raise it when a job's logic or kept-table layout
+# changes, so the new version starts from its own checkpoint instead of resuming an old one.
+STATE_VERSION = 1
+
+
 def _work(spark: SparkSession, name: str, tables_dir: str) -> str:
     tag = format(zlib.crc32(tables_dir.rstrip("/").encode("utf-8")), "08x")
-    return f"{work_root(spark)}/tallyframe-streams/{name}-{tag}"
+    return f"{work_root(spark)}/tallyframe-streams/{name}-v{STATE_VERSION}-{tag}"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
