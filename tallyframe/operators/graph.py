@@ -58,26 +58,31 @@ def pagerank(
     b: str = "b",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """``(node, score)``: PageRank of the weighted undirected graph, the solution of
     score(w) = (1 - damping) / V + damping * sum over neighbours u of score(u) * weight(u, w) / W(u),
-    where W(u) is the total weight at u. Power iteration cuts the lineage and measures progress
-    every ``check_every`` rounds, and stops once the scores moved by less than ``tolerance`` in
-    total over those rounds."""
+    where W(u) is the total weight at u.
+
+    Power iteration starts from the walk's own stationary shares W(u) / sum W, which are close to
+    the answer. Every node of an undirected graph receives flow from its neighbours, so a round is
+    one join and one aggregation. The lineage is cut and progress measured every ``check_every``
+    rounds; iteration stops once the scores moved by less than ``tolerance`` in total over those
+    rounds."""
     both = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(weight).alias("w")).unionByName(
         edges.select(F.col(b).alias("src"), F.col(a).alias("dst"), F.col(weight).alias("w"))
     )
-    out_weight = both.groupBy("src").agg(F.sum("w").alias("total"))
+    out_weight = cut_lineage(both.groupBy("src").agg(F.sum("w").alias("total")))
     transitions = cut_lineage(
         both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
     )
-    nodes = cut_lineage(transitions.select(F.col("src").alias("node")).distinct())
-    count = nodes.count()
+    count, grand = out_weight.agg(F.count(F.lit(1)), F.sum("total")).first()
     teleport = (1.0 - damping) / count
-    scores = cut_lineage(nodes.select("node", F.lit(1.0 / count).alias("score")))
+    scores = cut_lineage(
+        out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(float(grand))).alias("score"))
+    )
     rounds = 0
     while rounds < max_rounds:
         previous = scores
@@ -85,9 +90,7 @@ def pagerank(
             flow = transitions.join(scores.withColumnRenamed("node", "src"), "src").groupBy(
                 F.col("dst").alias("node")
             ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-            scores = nodes.join(flow, "node", "left").select(
-                "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
-            )
+            scores = flow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
             rounds += 1
         scores = cut_lineage(scores)
         moved = scores.join(previous.withColumnRenamed("score", "old"), "node").agg(
