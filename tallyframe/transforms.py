@@ -28,7 +28,7 @@ from tallyframe.operators.carry import carry_forward
 from tallyframe.plans.ballots import mean_over_groups
 from tallyframe.plans.saved import parse_saved_lines
 from tallyframe.sinks import text as sinks
-from tallyframe.sources.text_files import lines_of, read_text_folder
+from tallyframe.sources.text_files import lines_of, read_folder_lines
 
 # Sources and sinks ------------------------------------------------------------------------
 
@@ -36,8 +36,7 @@ from tallyframe.sources.text_files import lines_of, read_text_folder
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, line_no, line)``: one row per line of every non-hidden file under ``path``;
     ``doc_id`` identifies the file."""
-    lines = lines_of(read_text_folder(spark, path))
-    return lines.withColumnRenamed("file_id", "doc_id")
+    return read_folder_lines(spark, path).withColumnRenamed("file_id", "doc_id")
 
 
 def to_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

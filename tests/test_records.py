@@ -105,3 +105,42 @@ def test_tax_quarantine_first_reason(spark):
     assert got == [("0,AL,0", "short"), ("0,AL,0,1,.5", "bad_amount"), ("0,AL,0,x,.5", "bad_level")]
     rows = taxes.typed_rows(lines).where(F.col("amount_text") == "-0.5").first()
     assert rows.tax == 0
+
+
+def test_quoted_rows_against_python_csv(spark, tmp_path):
+    import csv
+    import re
+
+    from conftest import write_tables
+
+    # Made-up ballot lines with quoted names, doubled quotes and quotes inside fields.
+    lines = [
+        'Code for district,District name,Ward,People,Households',
+        '7,"Tarn, Upper",4,120,40',
+        '8,"Say ""hi"", then",2,55,10',
+        '9,"plain",3,77',
+        '10,"a,b",c',
+        '11,x"y,2,30,1',
+        '12,"unclosed,1,2,3',
+        '13,"",5,-6,1',
+    ]
+    table = spark.createDataFrame(
+        [(i, "f.csv", i, line) for i, line in enumerate(lines, start=1)],
+        "line_id BIGINT, file_name STRING, line_no INT, line STRING",
+    )
+    tables = write_tables(tmp_path, ballot_lines=table)
+    got = {r.line_id: (r.naive_people, r.quoted_people) for r in ballots.quoted_ballot_rows(spark, tables).collect()}
+
+    def integer(text):
+        return int(text) if text is not None and re.fullmatch(r"[+-]?[0-9]+", text) else None
+
+    for i, line in enumerate(lines, start=1):
+        if '"' not in line or line.startswith("Code for district"):
+            assert i not in got
+            continue
+        plain = line.rstrip(",").split(",")
+        fields = next(csv.reader([line]))
+        assert got[i] == (
+            integer(plain[3] if len(plain) > 3 else None),
+            integer(fields[3] if len(fields) > 3 else None),
+        ), line
