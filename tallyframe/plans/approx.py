@@ -85,8 +85,14 @@ def sampled_word_frequencies(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20260301
 ) -> DataFrame:
     """Counted word frequencies of a Bernoulli sample of lines (each kept with probability
-    ``fraction``), scaled up by 1 / ``fraction``."""
-    lines = text_lines(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    ``fraction``), scaled up by 1 / ``fraction``.
+
+    A line is kept when a seeded 64-bit hash of its (file_id, line_no) falls below ``fraction``
+    of the hash range: independent per line, and the same lines whatever the partitioning, so a
+    task retried after a lost executor keeps exactly the lines it kept before."""
+    buckets = 1 << 30
+    keep = F.pmod(F.xxhash64("file_id", "line_no", F.lit(seed)), F.lit(buckets)) < F.lit(int(fraction * buckets))
+    lines = text_lines(spark, tables_dir).where(keep)
     counts = counted_words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("word", (F.col("n").cast("double") / F.lit(fraction)).alias("est_n"))
 
