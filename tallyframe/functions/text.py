@@ -101,6 +101,58 @@ def counted_part(line: Column) -> Column:
     return F.regexp_replace(line, "(?s)" + _EMPTIED_WORD + ".*", "")
 
 
+# The same test for the single-space split of pair counting, on a line already stripped of
+# U+0000..U+0020 at both ends. A token starts at the line start or after one space and ends
+# before a space or at the line end; it may be empty (two spaces in a row). Inside a token the
+# only control characters are those other than space, so trimming a token's ends means
+# removing U+0000..U+001F there.
+_EMPTIED_TOKEN_BODY = (
+    "[\\x00-\\x1f]*(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*[\\x00-\\x1f]*(?=\\x20|\\z)"
+)
+
+# Normalisation of every token of a space-separated line at once: control characters at each
+# token's ends, then the deleted marks and letter groups, in one left-to-right pass.
+_TOKENS_TRIM_AND_DELETE = (
+    "(?:^|(?<=\\x20))[\\x00-\\x1f]+|[\\x00-\\x1f]+(?=\\x20|\\z)|[?();_:,!'\"\\-]|"
+    + "|".join(DELETED_GROUPS)
+)
+
+
+def trimmed_line(line: Column) -> Column:
+    """A line stripped of U+0000..U+0020 at both ends (null becomes empty)."""
+    return F.btrim(F.coalesce(line, F.lit("")), F.lit(CONTROL_CHARS))
+
+
+def token_count(trimmed: Column) -> Column:
+    """How many tokens the single-space split of a trimmed line has (1 for an empty line)."""
+    return F.length(trimmed) - F.length(F.regexp_replace(trimmed, " ", "")) + F.lit(1)
+
+
+def has_emptied_token(trimmed: Column) -> Column:
+    """True when some token of a trimmed line normalises to empty (or is empty)."""
+    return trimmed.rlike("(?:^|\\x20)" + _EMPTIED_TOKEN_BODY)
+
+
+def kept_tokens(trimmed: Column) -> Column:
+    """The normalised tokens of a trimmed line before its first token that normalises to empty.
+
+    The line is cut before that token, the kept part normalised in one pass and split at its
+    spaces: no token of the kept part becomes empty, so the split gives exactly its tokens."""
+    kept = F.regexp_replace(trimmed, "(?s)(?:^|\\x20)" + _EMPTIED_TOKEN_BODY + ".*", "")
+    normalised = F.lower(F.regexp_replace(kept, _TOKENS_TRIM_AND_DELETE, ""))
+    return F.when(normalised == "", F.array().cast("array<string>")).otherwise(F.split(normalised, " ", -1))
+
+
+def first_token(trimmed: Column) -> Column:
+    """The first token of a trimmed line, normalised."""
+    return normalize_word(F.substring_index(trimmed, " ", 1))
+
+
+def last_token(trimmed: Column) -> Column:
+    """The last token of a trimmed line, normalised."""
+    return normalize_word(F.substring_index(trimmed, " ", -1))
+
+
 def space_split(line: Column) -> Column:
     """Split a line for pair counting: strip U+0000..U+0020 from both ends, then split at
     every single space. Two spaces give an empty word; tabs stay inside words; a blank line

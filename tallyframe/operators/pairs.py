@@ -23,41 +23,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import (
-    before_first_empty,
-    first_empty,
+    first_token,
+    has_emptied_token,
+    kept_tokens,
+    last_token,
     neighbour_pairs,
-    normalize_words,
-    space_split,
+    token_count,
+    trimmed_line,
     unordered,
 )
 from tallyframe.operators.carry import carry_forward
 
 
-def pair_word_lists(lines: DataFrame, streams: Sequence[str], position: str, line: str = "line") -> DataFrame:
-    """Per line, ``t``: its single-space split, normalised words."""
-    return lines.select(*streams, position, normalize_words(space_split(F.col(line))).alias("t"))
+def pair_line_parts(lines: DataFrame, streams: Sequence[str], position: str, line: str = "line") -> DataFrame:
+    """Per line: ``trimmed``, the line stripped of U+0000..U+0020 at both ends; its tokens are
+    the pieces between single spaces."""
+    return lines.select(*streams, position, trimmed_line(F.col(line)).alias("trimmed"))
 
 
-def pairs_in_lines(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
-    """Pairs inside each line: ``pos`` i pairs words i and i+1 (1-based)."""
-    exploded = words.select(
-        *streams, position, F.posexplode(neighbour_pairs(before_first_empty(F.col("t")))).alias("pos", "p")
-    )
+def pairs_in_lines(parts: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+    """Pairs inside each line: ``pos`` i pairs tokens i and i+1 (1-based) of the normalised
+    tokens before the line's first emptied token."""
+    # The kept tokens get their own projection: the pair expression reads them four times, and
+    # Spark does not share a repeated expression inside a generator.
+    kept = parts.select(*streams, position, kept_tokens(F.col("trimmed")).alias("kept"))
+    exploded = kept.select(*streams, position, F.posexplode(neighbour_pairs(F.col("kept"))).alias("pos", "p"))
     w1, w2 = unordered(F.col("p.a"), F.col("p.b"))
     return exploded.select(
         *streams, position, (F.col("pos") + 1).cast("int").alias("pos"), w1.alias("w1"), w2.alias("w2")
     )
 
 
-def carry_info(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+def carry_info(parts: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
     """The narrow per-line record the carry needs: ``update`` (the word the carry becomes after
     the line, or null when the line leaves it unchanged) and ``first`` (the line's first word
-    when a bridge into the line is possible, else null). No filter is applied here: Spark would
-    push it below the projection and evaluate the normalisation once more inside it."""
-    size = F.size("t")
-    update = F.when((size == 1) | (first_empty(F.col("t")) == 0), F.element_at("t", -1))
-    first = F.when((size >= 2) & (F.element_at("t", 1) != ""), F.element_at("t", 1))
-    return words.select(*streams, position, update.alias("update"), first.alias("first"))
+    when a bridge into the line is possible, else null). It takes one pattern test and two
+    single-token normalisations per line. No filter is applied here: Spark would push it below
+    the projection and evaluate these expressions once more inside it."""
+    trimmed = F.col("trimmed")
+    facts = parts.select(
+        *streams,
+        position,
+        token_count(trimmed).alias("size"),
+        has_emptied_token(trimmed).alias("emptied"),
+        first_token(trimmed).alias("first_word"),
+        last_token(trimmed).alias("last_word"),
+    )
+    size = F.col("size")
+    update = F.when((size == 1) | ~F.col("emptied"), F.col("last_word"))
+    first = F.when((size >= 2) & (F.col("first_word") != ""), F.col("first_word"))
+    return facts.select(*streams, position, update.alias("update"), first.alias("first"))
 
 
 def bridges_from_info(info: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
@@ -70,9 +85,9 @@ def bridges_from_info(info: DataFrame, streams: Sequence[str], position: str) ->
     return bridged.select(*streams, position, F.lit(0).alias("pos"), w1.alias("w1"), w2.alias("w2"))
 
 
-def bridge_pairs(words: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
+def bridge_pairs(parts: DataFrame, streams: Sequence[str], position: str) -> DataFrame:
     """Pairs that join each line's first word to the carry from earlier lines (``pos`` 0)."""
-    return bridges_from_info(carry_info(words, streams, position), streams, position)
+    return bridges_from_info(carry_info(parts, streams, position), streams, position)
 
 
 def line_pair_rows(
@@ -81,5 +96,5 @@ def line_pair_rows(
     """One row per pair occurrence: ``streams``, ``position``, ``pos`` (0 for the bridge into the
     line, i for words i and i+1), ``w1 <= w2`` in byte order."""
     streams = list(streams)
-    words = pair_word_lists(lines, streams, position, line)
-    return pairs_in_lines(words, streams, position).unionByName(bridge_pairs(words, streams, position))
+    parts = pair_line_parts(lines, streams, position, line)
+    return pairs_in_lines(parts, streams, position).unionByName(bridge_pairs(parts, streams, position))

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.functions.text import normalize_words, raw_words, space_split
-from tallyframe.operators.pairs import carry_info, pairs_in_lines
+from tallyframe.functions.text import raw_words
+from tallyframe.operators.pairs import carry_info, pair_line_parts, pairs_in_lines
 from tallyframe.operators.tokens import counted_words
 from tallyframe.streaming.kept import delta_writer, write_batch
 
@@ -116,10 +116,9 @@ def count_words_by_hour(stream: DataFrame, table: str, checkpoint: str, availabl
 
 
 def line_records(batch: DataFrame) -> DataFrame:
-    """Per message: ``source, seq, t`` (its single-space split normalised words); a null line
-    acts as a blank line."""
-    line = F.coalesce(F.col("line"), F.lit(""))
-    return batch.select("source", "seq", normalize_words(space_split(line)).alias("t"))
+    """Per message: ``source, seq, trimmed`` (its line stripped at both ends); a null line acts
+    as a blank line."""
+    return pair_line_parts(batch, ["source"], "seq")
 
 
 def count_line_pairs(
