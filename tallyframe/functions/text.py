@@ -94,6 +94,24 @@ def before_first_empty(words: Column) -> Column:
     return F.when(cut == 0, words).otherwise(F.slice(words, F.lit(1), cut - 1))
 
 
+# Normalisation of every raw word of a line at once: control characters at each word's ends
+# (a word's own control characters are those other than the five separators), then the
+# deleted marks and letter groups, in one left-to-right pass.
+_WORDS_TRIM_AND_DELETE = (
+    "(?<![^ \\t\\n\\r\\f])[\\x00-\\x08\\x0b\\x0e-\\x1f]+"
+    "|[\\x00-\\x08\\x0b\\x0e-\\x1f]+(?![^ \\t\\n\\r\\f])"
+    "|[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS)
+)
+
+
+def counted_words_of_line(line: Column) -> Column:
+    """Array of the normalised counted words of a line, in order. The counted part of the line
+    is normalised in one pass and split at its separators: none of its words becomes empty, so
+    the split gives exactly the normalised words."""
+    normalised = F.lower(F.regexp_replace(counted_part(line), _WORDS_TRIM_AND_DELETE, ""))
+    return raw_words(normalised)
+
+
 def counted_part(line: Column) -> Column:
     """The part of a line before its first raw word that normalises to empty (all of it when
     there is none). Its raw words are exactly the words the ranked word count counts, so they

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import neighbour_pairs, normalize_words
-from tallyframe.operators.tokens import with_counted_words
+from tallyframe.functions.text import counted_words_of_line, neighbour_pairs
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
 from tallyframe.sinks.text import write_ranked
@@ -69,8 +68,9 @@ def top_pairs(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame
 def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed neighbour pairs (first, second) of counted normalised words within lines."""
     lines = text_lines(spark, tables_dir).select("line")
-    lists = with_counted_words(lines)
-    pairs = lists.select(F.inline(neighbour_pairs(normalize_words(F.col("counted")))))
+    # The words get their own projection: the pair expression reads them four times.
+    words = lines.select(counted_words_of_line(F.col("line")).alias("words"))
+    pairs = words.select(F.inline(neighbour_pairs(F.col("words"))))
     return pairs.groupBy(F.col("a").alias("first"), F.col("b").alias("second")).agg(
         F.count(F.lit(1)).alias("n")
     )

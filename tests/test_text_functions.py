@@ -73,3 +73,42 @@ def test_raw_words_separators(spark):
 def test_space_split(spark, line, words):
     df = spark.createDataFrame([(line,)], "l string")
     assert df.select(space_split(F.col("l"))).first()[0] == words
+
+
+def test_line_level_normalisation_matches_per_word(spark):
+    from tallyframe.functions.text import (
+        before_first_empty,
+        counted_words_of_line,
+        kept_tokens,
+        space_split,
+        trimmed_line,
+    )
+
+    # Made-up lines with control characters at word ends and inside words, Greek capitals and
+    # marks and letter groups in every position.
+    lines = [
+        "\x01ab\x02 c\x0bd\x0b ΟΔΟΣ ΣΑΣ. e-d",
+        "Walking,\tquickly;\fthe\x0bcat's (ness) end",
+        "a \x01-\x01 b",
+        "x  y z",
+        "\x05\x06",
+        "",
+        "  leading and trailing\t ",
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    per_word = df.select(
+        before_first_empty(normalize_words_column("line")).alias("a"),
+        counted_words_of_line(F.col("line")).alias("b"),
+        before_first_empty(F.transform(space_split(F.col("line")), normalize_word)).alias("c"),
+        kept_tokens(trimmed_line(F.col("line"))).alias("d"),
+    ).collect()
+    for row in per_word:
+        assert row.a == row.b
+        # The pair split keeps at least the tokens before the cut; an all-empty line keeps none.
+        assert row.c == row.d or (row.c == [] and row.d == [])
+
+
+def normalize_words_column(name):
+    from tallyframe.functions.text import normalize_words, raw_words
+
+    return normalize_words(raw_words(F.col(name)))
