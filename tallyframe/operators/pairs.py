@@ -13,6 +13,10 @@ A line's effect on the carry never depends on the incoming carry, so each line's
 known on its own and the carry is the last update of the earlier lines (see ``carry``). The
 pairs inside lines need no shuffle; only a narrow (stream, position, update, first word) record
 per line travels to the carry windows.
+
+The list ``t`` is never built. The pairs come from the part of the line before its first emptied
+token, normalised in one pass and split at its spaces; the carry record needs one pattern test
+(is any token emptied?), the token count, and the first and last tokens normalised on their own.
 """
 
 from __future__ import annotations
