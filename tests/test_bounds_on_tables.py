@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.catalog import QUERIES
 from tallyframe.plans import reference_sql
