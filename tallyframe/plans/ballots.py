@@ -283,3 +283,22 @@ def district_totals_checked_job(
     write_totals(totals(typed_rows(lines)), totals_path, ["district"], "total")
     bad = quarantine(lines)
     write_lines(bad, F.concat_ws("\t", "file_name", "reason", "line"), quarantine_path)
+
+
+def district_mean_checked_job(
+    spark: SparkSession, input_path: str, totals_path: str, mean_path: str, quarantine_path: str
+) -> None:
+    """Write checked district totals, then their mean (read back from the written totals) as one
+    line in its own folder, and the malformed lines with reasons."""
+    from tallyframe.plans.saved import parse_saved_lines
+
+    district_totals_checked_job(spark, input_path, totals_path, quarantine_path)
+    saved = parse_saved_lines(spark.read.text(totals_path).withColumnRenamed("value", "line"))
+    write_scalar(mean_over_groups(saved), mean_path, "mean")
+
+
+def write_totals_text_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write the checked district totals as one text file of ``district<TAB>total`` lines in
+    byte order of district."""
+    checked = totals(typed_rows(read_delimited_lines(spark, input_path)))
+    write_lines(checked, totals_line(["district"], "total"), output_path, [F.col("district")], single_file=True)

@@ -145,3 +145,16 @@ def test_folder_lines_numbered_across_splits(spark, tmp_path):
         files.setdefault(r.file_id, {})[r.line_no] = r.line
     got = [[lines[i] for i in range(1, len(lines) + 1)] for lines in files.values()]
     assert sorted(got, key=len) == sorted(expected, key=len)
+
+
+def test_checked_mean_and_text_jobs(spark, tmp_path):
+    src = write_inputs(tmp_path / "in", {"votes.csv": "Code for district,a,b,c\n1,x,x,10\n2,x\n2,x,x,4\n01,x,x,-2\n"})
+    totals, mean, bad = str(tmp_path / "totals"), str(tmp_path / "mean"), str(tmp_path / "bad")
+    ballots.district_mean_checked_job(spark, src, totals, mean, bad)
+    assert read_output(totals)[0] == "01\t-2\n1\t10\n2\t4\n"
+    assert read_output(mean)[0] == "4.0\n"
+    assert [line.split("\t")[1:] for line in read_output(bad)[0].splitlines()] == [["short", "2,x"]]
+    text = str(tmp_path / "text")
+    ballots.write_totals_text_job(spark, src, text)
+    content, parts = read_output(text)
+    assert len(parts) == 1 and content == "01\t-2\n1\t10\n2\t4\n"
