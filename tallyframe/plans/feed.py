@@ -22,7 +22,7 @@ from tallyframe.plans.words import rank_words
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import feed as jobs
-from tallyframe.streaming.kept import read_batches, summed
+from tallyframe.streaming.kept import read_batches, read_current, summed
 
 TABLE = "line_feed"
 
@@ -51,27 +51,14 @@ def _finish(query) -> None:
 
 def landed_messages(deliveries: DataFrame) -> DataFrame:
     """One row per message from delivery rows or per-batch delivery deltas."""
-    return deliveries.groupBy("msg_id").agg(
-        F.min("source").alias("source"),
-        F.min("seq").alias("seq"),
-        F.min("sent_at").alias("sent_at"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.min("line").alias("line"),
-        F.sum("copies").alias("copies"),
-    )
-
-
-_DELIVERY_SCHEMA = (
-    "msg_id BIGINT, source STRING, seq BIGINT, sent_at TIMESTAMP, line STRING, "
-    "first_received_at TIMESTAMP, copies BIGINT"
-)
+    return jobs.fold_deliveries(deliveries)
 
 
 def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered message once, with its earliest arrival and number of copies."""
     work = _work(spark, "feed_dedup", tables_dir)
     _finish(jobs.land_deliveries(_feed(spark, tables_dir), f"{work}/deliveries", f"{work}/checkpoint"))
-    return landed_messages(read_batches(spark, f"{work}/deliveries", _DELIVERY_SCHEMA)).select(
+    return read_current(spark, f"{work}/deliveries", jobs.DELIVERIES, jobs.fold_deliveries).select(
         "msg_id", "source", "seq", "sent_at", "first_received_at", "line", "copies"
     )
 
@@ -80,14 +67,14 @@ def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word counts of the feed, each message counted once."""
     work = _work(spark, "streaming_word_count", tables_dir)
     _finish(jobs.count_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
-    return summed(read_batches(spark, f"{work}/counts", "word STRING, n BIGINT"), ["word"], ["n"])
+    return read_current(spark, f"{work}/counts", jobs.WORD_COUNTS, jobs.fold_word_counts)
 
 
 def streaming_ranked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked counted normalised words of the feed, each message counted once."""
     work = _work(spark, "streaming_ranked_words", tables_dir)
     _finish(jobs.count_normalized_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
-    counts = summed(read_batches(spark, f"{work}/counts", "word STRING, n BIGINT"), ["word"], ["n"])
+    counts = read_current(spark, f"{work}/counts", jobs.WORD_COUNTS, jobs.fold_word_counts)
     return rank_words(counts)
 
 
@@ -100,10 +87,8 @@ def streaming_ranked_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
             _feed(spark, tables_dir), f"{work}/pairs", f"{work}/records", f"{work}/checkpoint"
         )
     )
-    inner = read_batches(spark, f"{work}/pairs", "w1 STRING, w2 STRING, n BIGINT").select("w1", "w2", "n")
-    records = read_batches(
-        spark, f"{work}/records", "source STRING, seq BIGINT, update STRING, first STRING"
-    ).select("source", "seq", "update", "first")
+    inner = read_current(spark, f"{work}/pairs", jobs.PAIR_COUNTS, jobs.fold_pair_counts)
+    records = read_batches(spark, f"{work}/records", jobs.CARRY_RECORDS).select("source", "seq", "update", "first")
     bridges = bridges_from_info(records, ["source"], "seq").select("w1", "w2", F.lit(1).cast("long").alias("n"))
     counts = summed(inner.unionByName(bridges), ["w1", "w2"], ["n"])
     return rank_pairs(counts)
@@ -113,8 +98,7 @@ def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word counts per hour of send time, late messages included."""
     work = _work(spark, "windowed_word_count", tables_dir)
     _finish(jobs.count_words_by_hour(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
-    batches = read_batches(spark, f"{work}/counts", "window_start TIMESTAMP, word STRING, n BIGINT")
-    return summed(batches, ["window_start", "word"], ["n"])
+    return read_current(spark, f"{work}/counts", jobs.HOURLY_COUNTS, jobs.fold_hourly_counts)
 
 
 def windowed_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +106,7 @@ def windowed_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataF
     the watermark are dropped, and hours still open at the end are not yet reported."""
     work = _work(spark, "windowed_word_count_watermark", tables_dir)
     _finish(jobs.count_words_by_hour_watermarked(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
-    batches = read_batches(spark, f"{work}/counts", "window_start TIMESTAMP, word STRING, n BIGINT")
-    return batches.select("window_start", "word", "n")
+    return read_batches(spark, f"{work}/counts", jobs.HOURLY_COUNTS).select("window_start", "word", "n")
 
 
 def messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.feed import _finish, _work
 from tallyframe.streaming import files as jobs
-from tallyframe.streaming.kept import read_batches, summed
+from tallyframe.streaming.kept import read_current
 
 TEXT_FILES_SCHEMA = "file_id BIGINT, dir STRING, name STRING, body STRING, modified_at TIMESTAMP"
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
@@ -20,7 +20,7 @@ def word_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _work(spark, "word_totals_merge", tables_dir)
     files = spark.readStream.schema(TEXT_FILES_SCHEMA).option("pathGlobFilter", "text_files.parquet").parquet(tables_dir)
     _finish(jobs.merge_word_totals(files, f"{work}/totals", f"{work}/checkpoint"))
-    return summed(read_batches(spark, f"{work}/totals", "word STRING, n BIGINT"), ["word"], ["n"])
+    return read_current(spark, f"{work}/totals", jobs.WORD_TOTALS, jobs.fold_word_totals)
 
 
 def incremental_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,5 +29,4 @@ def incremental_district_totals(spark: SparkSession, tables_dir: str) -> DataFra
     work = _work(spark, "incremental_district_totals", tables_dir)
     lines = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "ballot_lines.parquet").parquet(tables_dir)
     _finish(jobs.keep_district_totals(lines, f"{work}/totals", f"{work}/quarantine", f"{work}/checkpoint"))
-    batches = read_batches(spark, f"{work}/totals", "district STRING, total BIGINT, lines BIGINT")
-    return summed(batches, ["district"], ["total", "lines"])
+    return read_current(spark, f"{work}/totals", jobs.DISTRICT_TOTALS, jobs.fold_district_totals)

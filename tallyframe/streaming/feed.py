@@ -30,10 +30,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.functions.text import raw_words
 from tallyframe.operators.pairs import carry_info, pair_line_parts, pairs_in_lines
 from tallyframe.operators.tokens import counted_words
-from tallyframe.streaming.kept import delta_writer, write_batch
+from tallyframe.streaming.kept import delta_writer, sum_fold, write_batch, write_snapshot
 
 FEED_SCHEMA = "msg_id BIGINT, source STRING, seq BIGINT, sent_at TIMESTAMP, received_at TIMESTAMP, line STRING"
 
+# Kept tables: their row layout and how their rows fold into the current result.
+DELIVERIES = (
+    "msg_id BIGINT, source STRING, seq BIGINT, sent_at TIMESTAMP, line STRING, "
+    "first_received_at TIMESTAMP, copies BIGINT"
+)
+WORD_COUNTS = "word STRING, n BIGINT"
+HOURLY_COUNTS = "window_start TIMESTAMP, word STRING, n BIGINT"
+PAIR_COUNTS = "w1 STRING, w2 STRING, n BIGINT"
+CARRY_RECORDS = "source STRING, seq BIGINT, update STRING, first STRING"
+
+FOLD_EVERY = 50
+
+
+def fold_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per message from delivery rows folded per batch: copies add up, the earliest
+    arrival wins, and the other columns agree between copies."""
+    return rows.groupBy("msg_id").agg(
+        F.min("source").alias("source"),
+        F.min("seq").alias("seq"),
+        F.min("sent_at").alias("sent_at"),
+        F.min("line").alias("line"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.sum("copies").alias("copies"),
+    )
+
+
+fold_word_counts = sum_fold(["word"], ["n"])
+fold_hourly_counts = sum_fold(["window_start", "word"], ["n"])
+fold_pair_counts = sum_fold(["w1", "w2"], ["n"])
+
 
 def read_feed_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -66,7 +96,8 @@ def delivery_deltas(batch: DataFrame) -> DataFrame:
 
 def land_deliveries(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land every delivery, folded per batch and message, into the kept table ``table``."""
-    return _start(stream, delta_writer(table, delivery_deltas), checkpoint, "land_deliveries", available_now)
+    writer = delta_writer(table, delivery_deltas, fold_deliveries, DELIVERIES, FOLD_EVERY)
+    return _start(stream, writer, checkpoint, "land_deliveries", available_now)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -99,20 +130,21 @@ def hourly_word_deltas(batch: DataFrame) -> DataFrame:
 
 def count_words(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Raw word count deltas of first deliveries into ``table``."""
-    return _start(first_deliveries(stream), delta_writer(table, raw_word_deltas), checkpoint, "count_words", available_now)
+    writer = delta_writer(table, raw_word_deltas, fold_word_counts, WORD_COUNTS, FOLD_EVERY)
+    return _start(first_deliveries(stream), writer, checkpoint, "count_words", available_now)
 
 
 def count_normalized_words(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Counted normalised word deltas (each line cut at its first emptied word) into ``table``."""
-    return _start(
-        first_deliveries(stream), delta_writer(table, normalized_word_deltas), checkpoint, "count_normalized_words", available_now
-    )
+    writer = delta_writer(table, normalized_word_deltas, fold_word_counts, WORD_COUNTS, FOLD_EVERY)
+    return _start(first_deliveries(stream), writer, checkpoint, "count_normalized_words", available_now)
 
 
 def count_words_by_hour(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Hourly (send time) raw word count deltas into ``table``; a late message still updates its
     hour, however late it arrives."""
-    return _start(first_deliveries(stream), delta_writer(table, hourly_word_deltas), checkpoint, "count_words_by_hour", available_now)
+    writer = delta_writer(table, hourly_word_deltas, fold_hourly_counts, HOURLY_COUNTS, FOLD_EVERY)
+    return _start(first_deliveries(stream), writer, checkpoint, "count_words_by_hour", available_now)
 
 
 def line_records(batch: DataFrame) -> DataFrame:
@@ -133,6 +165,8 @@ def count_line_pairs(
             inner = pairs_in_lines(records, ["source"], "seq")
             write_batch(inner.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")), pairs_table, batch_id)
             write_batch(carry_info(records, ["source"], "seq"), records_table, batch_id)
+            if (batch_id + 1) % FOLD_EVERY == 0:
+                write_snapshot(batch.sparkSession, pairs_table, PAIR_COUNTS, fold_pair_counts, batch_id)
         finally:
             records.unpersist()
 

@@ -11,7 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.plans import ballots
 from tallyframe.plans.words import count_raw_words
 from tallyframe.sources.text_files import visible_files
-from tallyframe.streaming.kept import write_batch
+from tallyframe.streaming.kept import sum_fold, write_batch, write_snapshot
+
+
+WORD_TOTALS = "word STRING, n BIGINT"
+DISTRICT_TOTALS = "district STRING, total BIGINT, lines BIGINT"
+FOLD_EVERY = 50
+
+fold_word_totals = sum_fold(["word"], ["n"])
+fold_district_totals = sum_fold(["district"], ["total", "lines"])
 
 
 def _start(df: DataFrame, write, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -59,6 +67,8 @@ def merge_word_totals(files: DataFrame, table: str, checkpoint: str, available_n
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(count_raw_words(visible_files(batch)), table, batch_id)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            write_snapshot(batch.sparkSession, table, WORD_TOTALS, fold_word_totals, batch_id)
 
     return _start(files, write, checkpoint, "merge_word_totals", available_now)
 
@@ -74,6 +84,8 @@ def keep_district_totals(
         try:
             write_batch(ballots.totals(ballots.typed_rows(parsed)), totals_table, batch_id)
             write_batch(ballots.quarantine(parsed), quarantine_table, batch_id)
+            if (batch_id + 1) % FOLD_EVERY == 0:
+                write_snapshot(batch.sparkSession, totals_table, DISTRICT_TOTALS, fold_district_totals, batch_id)
         finally:
             parsed.unpersist()
 

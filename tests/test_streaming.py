@@ -239,3 +239,39 @@ def test_incremental_district_totals_across_restarts(spark, tmp_path):
     )
     batch = ballots.totals(ballots.typed_rows(lines))
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, kept.collect()))
+
+
+def test_kept_table_snapshots_fold_the_same_result(spark, tmp_path):
+    from tallyframe.streaming.kept import delta_writer, read_current, snapshot_root, sum_fold
+
+    msgs, deliveries = make_feed(seed=21)
+    staging, landing = str(tmp_path / "staging"), tmp_path / "landing"
+    landing.mkdir()
+    write_feed_files(spark, staging, deliveries, 7)
+    table, checkpoint = str(tmp_path / "counts"), str(tmp_path / "checkpoint")
+    fold = sum_fold(["word"], ["n"])
+
+    def run_once():
+        stream = jobs.first_deliveries(
+            jobs.read_feed_stream(spark, str(landing), glob="feed-*.parquet", max_files_per_trigger=1)
+        )
+        writer = delta_writer(table, jobs.raw_word_deltas, fold, "word STRING, n BIGINT", fold_every=2)
+        query = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+        run(query.trigger(availableNow=True).start())
+
+    names = sorted(os.listdir(staging))
+    for name in names[:3]:
+        os.rename(os.path.join(staging, name), landing / name)
+    run_once()
+    for name in names[3:]:
+        os.rename(os.path.join(staging, name), landing / name)
+    run_once()
+    # Batches 0..6: snapshots after batches 1, 3 and 5.
+    assert sorted(os.listdir(snapshot_root(table))) == ["upto=1", "upto=3", "upto=5"]
+    got = {r.word: r.n for r in read_current(spark, table, "word STRING, n BIGINT", fold).collect()}
+    brute = {}
+    for m in msgs:
+        if m[5] is not None:
+            for w in m[5].split():
+                brute[w] = brute.get(w, 0) + 1
+    assert got == brute
