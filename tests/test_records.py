@@ -9,6 +9,7 @@ from tallyframe.plans import ballots, taxes
 
 from conftest import make_lines
 
+# Made-up voting and tax CSV lines covering headers, short rows and textual truncation.
 VOTING = [
     "Code for district,c1,c2,people",
     "1,x,x,10",

@@ -42,6 +42,7 @@ def test_ranked_words_cut_at_empty(spark):
     assert rows(count_normalized_words(files), "word", "n") == [("alpha", 1), ("beta", 1), ("gamma", 1)]
 
 
+# A small made-up text with punctuation, an em dash and a curly quote.
 PAIRS_SAMPLE = (
     "My- name— (is Dhruv.?\n"
     "I, am: pursuing my masters! at SDSU.\n"
