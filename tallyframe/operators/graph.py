@@ -2,7 +2,7 @@
 
 Each round is a join and an aggregation over the whole graph; the round's result is
 checkpointed to the session's shared checkpoint folder so plans stay short and a lost executor
-recomputes one round, not all of them. The only values brought to the driver are single
+recomputes one round, not all of them. The only values brought to Spark's driver are single
 numbers deciding whether to stop.
 """
 

@@ -50,7 +50,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def read_current(spark: SparkSession, table: str, schema: str, fold: Fold) -> DataFrame:
     """The current result of a kept table: the newest snapshot folded with the batches after
-    it. Only one number, the newest snapshot's batch id, comes to the driver."""
+    it. Only one number, the newest snapshot's batch id, comes to Spark's driver."""
     columns = _columns(schema)
     snapshots = _read_or_empty(spark, snapshot_root(table), schema + ", upto BIGINT")
     upto = snapshots.agg(F.max("upto")).first()[0]

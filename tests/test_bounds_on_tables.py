@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tallyframe.catalog import QUERIES
-from tallyframe.plans import reference_sql
+from tallyframe.plans import duckdb_sql
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -34,13 +34,13 @@ def duck(sf_dir):
 
 @pytest.fixture(scope="module")
 def exact_words(duck):
-    rows = duck.sql(f"SELECT word, count(*) FROM ({reference_sql('normalized_tokens')}) GROUP BY word").fetchall()
+    rows = duck.sql(f"SELECT word, count(*) FROM ({duckdb_sql('normalized_tokens')}) GROUP BY word").fetchall()
     return dict(rows)
 
 
 @pytest.fixture(scope="module")
 def exact_pairs(duck):
-    rows = duck.sql(f"SELECT w1, w2, n FROM ({reference_sql('ranked_pairs')})").fetchall()
+    rows = duck.sql(f"SELECT w1, w2, n FROM ({duckdb_sql('ranked_pairs')})").fetchall()
     return {(a, b): n for a, b, n in rows}
 
 
@@ -67,7 +67,7 @@ def test_approx_heavy_words_bounds(spark, sf_dir, exact_words):
 def test_approx_distinct_words_within_two_percent(spark, sf_dir, duck):
     # Exact distinct counts per folder and overall, from the counted words.
     rows = duck.sql(
-        "WITH t AS (" + reference_sql("word_count_per_file") + "), f AS (SELECT file_id, dir FROM text_files) "
+        "WITH t AS (" + duckdb_sql("word_count_per_file") + "), f AS (SELECT file_id, dir FROM text_files) "
         "SELECT dir, count(DISTINCT word) FROM t JOIN f USING (file_id) GROUP BY ROLLUP (dir)"
     ).fetchall()
     exact = dict(rows)
@@ -149,7 +149,7 @@ def test_near_duplicate_files_against_all_pairs(spark, sf_dir, duck):
 
 
 def test_approx_people_quantiles_within_rank_error(spark, sf_dir, duck):
-    rows = duck.sql("SELECT district, people FROM (" + reference_sql("ballot_fields") + ")").fetchall()
+    rows = duck.sql("SELECT district, people FROM (" + duckdb_sql("ballot_fields") + ")").fetchall()
     values = defaultdict(list)
     for district, people in rows:
         values[district].append(people)
