@@ -1,0 +1 @@
+"""Column expressions: line and word splitting, normalisation, and CSV field tests."""
