@@ -158,3 +158,34 @@ def test_checked_mean_and_text_jobs(spark, tmp_path):
     ballots.write_totals_text_job(spark, src, text)
     content, parts = read_output(text)
     assert len(parts) == 1 and content == "01\t-2\n1\t10\n2\t4\n"
+
+
+# A saved district-totals result (district codes in byte order, with their totals), and the mean
+# a counting run printed for it: 109,009,032 over 84 districts.
+SAVED_DISTRICTS = (
+    "1 10 11 12 13 14 15 16 17 18 19 2 20 21 22 23 24 25 26 27 28 29 3 30 31 32 33 34 35 36 37 38 39 4 "
+    "40 42 43 44 45 46 47 48 49 5 50 51 52 53 54 55 56 57 58 6 60 61 62 63 64 65 66 67 68 69 7 70 71 72 "
+    "73 74 76 77 78 79 8 83 86 87 89 9 90 91 92 99"
+).split()
+SAVED_TOTALS = [
+    274934, 560944, 743161, 533233, 656132, 625569, 511363, 2875030, 163001, 1223682, 376057, 151402,
+    614109, 981161, 1968689, 3750091, 2183881, 1520670, 1987827, 1054480, 655315, 988921, 3017712,
+    764652, 1206316, 1042619, 1271740, 1988160, 982905, 1911786, 847416, 1898855, 771837, 670122,
+    797616, 2091969, 1127124, 564042, 760063, 949075, 1321066, 956501, 120194, 1643804, 5508664,
+    674118, 2716081, 528604, 2124564, 1564594, 1647576, 660996, 1124870, 192557, 581005, 3309664,
+    966985, 2550263, 1985524, 395894, 3506202, 818502, 881360, 1140195, 531612, 782817, 1260975,
+    1045051, 1053971, 2750117, 1056538, 7181973, 3645378, 135580, 215713, 35497, 1082458, 34224,
+    355680, 319479, 2121805, 257219, 822503, 336998,
+]
+
+
+def test_mean_of_saved_district_totals_prints_like_the_counting_run(spark, tmp_path):
+    run = tmp_path / "results" / "districts"
+    run.mkdir(parents=True)
+    lines = "".join(f"{d}\t{t}\n" for d, t in zip(SAVED_DISTRICTS, SAVED_TOTALS))
+    (run / "part-r-00000").write_text(lines)
+    (run / ".part-r-00000.crc").write_text("checksum junk")  # a side file, skipped
+    out = str(tmp_path / "mean")
+    saved.mean_of_saved_totals_job(spark, str(run), out)
+    folder = [d for d in os.listdir(out) if d.startswith("run_dir=")]
+    assert read_output(os.path.join(out, folder[0]))[0] == "1297726.5714285714\n"
