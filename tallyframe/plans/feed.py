@@ -2,10 +2,10 @@
 views, and batch checks of delivery, lateness, completeness and bursts.
 
 The streaming queries run with ``availableNow`` over the feed table's folder and keep their
-checkpoints and result tables under ``<checkpoint dir>/tallyframe-streams/``; the checkpoint dir
+checkpoints and result tables under ``<checkpoint dir>/tallyframe-streams/``. The checkpoint dir
 comes from the session (``spark.checkpoint.dir`` or the context's checkpoint dir, else the
-warehouse folder), which on a cluster is shared storage. Calling a query again resumes from its checkpoint: files already
-processed are not read again.
+warehouse folder), which on a cluster is shared storage. Calling a query again resumes from its
+checkpoint: files already processed are not read again.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ SESSION_GAP_SECONDS = 30 * 60
 STATE_VERSION = 1
 
 
-def _work(spark: SparkSession, name: str, tables_dir: str) -> str:
+def work_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The shared folder of the streaming job ``name`` over the tables in ``tables_dir``."""
     tag = format(zlib.crc32(tables_dir.rstrip("/").encode("utf-8")), "08x")
     return f"{work_root(spark)}/tallyframe-streams/{name}-v{STATE_VERSION}-{tag}"
 
@@ -43,7 +44,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_feed_stream(spark, tables_dir, glob=f"{TABLE}.parquet")
 
 
-def _finish(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -56,8 +58,8 @@ def landed_messages(deliveries: DataFrame) -> DataFrame:
 
 def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered message once, with its earliest arrival and number of copies."""
-    work = _work(spark, "feed_dedup", tables_dir)
-    _finish(jobs.land_deliveries(_feed(spark, tables_dir), f"{work}/deliveries", f"{work}/checkpoint"))
+    work = work_folder(spark, "feed_dedup", tables_dir)
+    run_to_end(jobs.land_deliveries(_feed(spark, tables_dir), f"{work}/deliveries", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/deliveries", jobs.DELIVERIES, jobs.fold_deliveries).select(
         "msg_id", "source", "seq", "sent_at", "first_received_at", "line", "copies"
     )
@@ -65,15 +67,15 @@ def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word counts of the feed, each message counted once."""
-    work = _work(spark, "streaming_word_count", tables_dir)
-    _finish(jobs.count_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
+    work = work_folder(spark, "streaming_word_count", tables_dir)
+    run_to_end(jobs.count_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/counts", jobs.WORD_COUNTS, jobs.fold_word_counts)
 
 
 def streaming_ranked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked counted normalised words of the feed, each message counted once."""
-    work = _work(spark, "streaming_ranked_words", tables_dir)
-    _finish(jobs.count_normalized_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
+    work = work_folder(spark, "streaming_ranked_words", tables_dir)
+    run_to_end(jobs.count_normalized_words(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
     counts = read_current(spark, f"{work}/counts", jobs.WORD_COUNTS, jobs.fold_word_counts)
     return rank_words(counts)
 
@@ -81,8 +83,8 @@ def streaming_ranked_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_ranked_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked unordered pair counts of the feed; each source is one stream of lines in seq
     order, so bridges follow seq whatever the arrival order."""
-    work = _work(spark, "streaming_ranked_pairs", tables_dir)
-    _finish(
+    work = work_folder(spark, "streaming_ranked_pairs", tables_dir)
+    run_to_end(
         jobs.count_line_pairs(
             _feed(spark, tables_dir), f"{work}/pairs", f"{work}/records", f"{work}/checkpoint"
         )
@@ -96,16 +98,16 @@ def streaming_ranked_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word counts per hour of send time, late messages included."""
-    work = _work(spark, "windowed_word_count", tables_dir)
-    _finish(jobs.count_words_by_hour(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
+    work = work_folder(spark, "windowed_word_count", tables_dir)
+    run_to_end(jobs.count_words_by_hour(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/counts", jobs.HOURLY_COUNTS, jobs.fold_hourly_counts)
 
 
 def windowed_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly raw word counts closed two hours after the latest send time seen; arrivals behind
     the watermark are dropped, and hours still open at the end are not yet reported."""
-    work = _work(spark, "windowed_word_count_watermark", tables_dir)
-    _finish(jobs.count_words_by_hour_watermarked(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
+    work = work_folder(spark, "windowed_word_count_watermark", tables_dir)
+    run_to_end(jobs.count_words_by_hour_watermarked(_feed(spark, tables_dir), f"{work}/counts", f"{work}/checkpoint"))
     return read_batches(spark, f"{work}/counts", jobs.HOURLY_COUNTS).select("window_start", "word", "n")
 
 

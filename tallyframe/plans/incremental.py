@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans.feed import _finish, _work
+from tallyframe.plans.feed import run_to_end, work_folder
 from tallyframe.streaming import files as jobs
 from tallyframe.streaming.kept import read_current
 
@@ -17,16 +17,16 @@ LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 
 def word_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word totals kept by merging in the ``text_files`` rows as they arrive."""
-    work = _work(spark, "word_totals_merge", tables_dir)
+    work = work_folder(spark, "word_totals_merge", tables_dir)
     files = spark.readStream.schema(TEXT_FILES_SCHEMA).option("pathGlobFilter", "text_files.parquet").parquet(tables_dir)
-    _finish(jobs.merge_word_totals(files, f"{work}/totals", f"{work}/checkpoint"))
+    run_to_end(jobs.merge_word_totals(files, f"{work}/totals", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/totals", jobs.WORD_TOTALS, jobs.fold_word_totals)
 
 
 def incremental_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checked district totals kept current as ``ballot_lines`` arrive; malformed lines go to a
     kept quarantine table beside them."""
-    work = _work(spark, "incremental_district_totals", tables_dir)
+    work = work_folder(spark, "incremental_district_totals", tables_dir)
     lines = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "ballot_lines.parquet").parquet(tables_dir)
-    _finish(jobs.keep_district_totals(lines, f"{work}/totals", f"{work}/quarantine", f"{work}/checkpoint"))
+    run_to_end(jobs.keep_district_totals(lines, f"{work}/totals", f"{work}/quarantine", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/totals", jobs.DISTRICT_TOTALS, jobs.fold_district_totals)
