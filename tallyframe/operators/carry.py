@@ -36,14 +36,14 @@ def carry_forward(
     ``position`` (null when there is none). Positions are integers, unique within a stream; rows
     with a null stream key or position are dropped."""
     streams = list(streams)
-    # An explicit exchange on (stream, block): both uses below read the same shuffle output, so
-    # the rows are computed once, and a long stream spreads over many tasks.
-    # Rows without a stream or position cannot be ordered; stating that filter here, before the
+    # Rows without a stream or position cannot be ordered. Stating that filter here, before the
     # exchange, also keeps the join below from inferring it for one branch only.
     keyed = df.where(F.col(position).isNotNull())
     for stream in streams:
         keyed = keyed.where(F.col(stream).isNotNull())
-    # Without a fixed count, adaptive execution may merge small partitions of this exchange.
+    # An explicit exchange on (stream, block): both uses below read the same shuffle output, so
+    # the rows are computed once, and a long stream spreads over many tasks. With no fixed
+    # partition count, adaptive execution may merge small partitions.
     blocked = keyed.withColumn("__block", F.floor(F.col(position) / F.lit(block_size))).repartition(
         *streams, "__block"
     )
