@@ -66,36 +66,62 @@ def pagerank(
     score(w) = (1 - damping) / V + damping * sum over neighbours u of score(u) * weight(u, w) / W(u),
     where W(u) is the total weight at u.
 
-    Power iteration starts from the walk's own stationary shares W(u) / sum W, which are close to
-    the answer. Every node of an undirected graph receives flow from its neighbours, so a round is
-    one join and one aggregation. The lineage is cut and progress measured every ``check_every``
-    rounds; iteration stops once the scores moved by less than ``tolerance`` in total over those
-    rounds."""
+    The plain iteration s <- t + damping * P's converges by a factor of ``damping`` per round. For
+    an undirected graph P' is similar to a symmetric matrix, so the spectrum of damping * P' lies
+    in [-damping, damping], and Chebyshev semi-iteration (Golub and Varga) converges by about
+    (1 - sqrt(1 - damping^2)) / damping per round instead (0.56 rather than 0.85), with
+    coefficients known in advance:
+
+        s(k+1) = w(k+1) * (t + damping * P's(k) - s(k-1)) + s(k-1),
+        w(1) = 1, w(2) = 2 / (2 - damping^2), w(k+1) = 1 / (1 - damping^2 * w(k) / 4).
+
+    Each round is one join of the transitions with the scores and one aggregation: a self row per
+    node carries its current and previous scores through the same join, so a round reads the
+    scores once and plans stay linear. The iteration starts from the walk's own stationary shares
+    W(u) / sum W. The lineage is cut and progress measured every ``check_every`` rounds;
+    iteration stops once the scores moved by less than ``tolerance`` in total over those rounds."""
+    # The edges feed several setup steps; compute them once.
+    edges = cut_lineage(edges.select(a, b, weight))
     both = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(weight).alias("w")).unionByName(
         edges.select(F.col(b).alias("src"), F.col(a).alias("dst"), F.col(weight).alias("w"))
     )
     out_weight = cut_lineage(both.groupBy("src").agg(F.sum("w").alias("total")))
-    transitions = cut_lineage(
-        both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p"))
+    # The transitions, plus one self row per node (self = true) that carries the node's own
+    # current and previous scores through the same join, so each round reads the scores once.
+    moves = both.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("total")).alias("p"), F.lit(False).alias("self")
     )
+    selves = out_weight.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    transitions = cut_lineage(moves.unionByName(selves))
     count, grand = out_weight.agg(F.count(F.lit(1)), F.sum("total")).first()
     teleport = (1.0 - damping) / count
-    scores = cut_lineage(
-        out_weight.select(F.col("src").alias("node"), (F.col("total") / F.lit(float(grand))).alias("score"))
-    )
+    start = F.col("total") / F.lit(float(grand))
+    state = cut_lineage(out_weight.select(F.col("src").alias("node"), start.alias("score"), start.alias("prev")))
+    omega = 0.0
     rounds = 0
     while rounds < max_rounds:
-        previous = scores
+        checkpointed = state
         for _ in range(check_every):
-            flow = transitions.join(scores.withColumnRenamed("node", "src"), "src").groupBy(
-                F.col("dst").alias("node")
-            ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-            scores = flow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
+            if rounds == 0:
+                omega = 1.0
+            elif rounds == 1:
+                omega = 2.0 / (2.0 - damping**2)
+            else:
+                omega = 1.0 / (1.0 - damping**2 * omega / 4.0)
+            sent = transitions.join(state.withColumnRenamed("node", "src"), "src")
+            gathered = sent.groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.when(~F.col("self"), F.col("score") * F.col("p"))).alias("inflow"),
+                F.max(F.when(F.col("self"), F.col("score"))).alias("current"),
+                F.max(F.when(F.col("self"), F.col("prev"))).alias("before"),
+            )
+            step = F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
+            updated = F.lit(omega) * (step - F.col("before")) + F.col("before")
+            state = gathered.select("node", updated.alias("score"), F.col("current").alias("prev"))
             rounds += 1
-        scores = cut_lineage(scores)
-        moved = scores.join(previous.withColumnRenamed("score", "old"), "node").agg(
+        state = cut_lineage(state)
+        moved = state.join(checkpointed.select("node", F.col("score").alias("old")), "node").agg(
             F.sum(F.abs(F.col("score") - F.col("old")))
         ).first()[0]
         if moved is None or moved < tolerance:
             break
-    return scores
+    return state.select("node", "score")
