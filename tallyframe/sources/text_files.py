@@ -31,7 +31,9 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_id`` is a 64-bit hash of the file's full path, so it is stable across runs. The body is
     the whole file decoded as UTF-8; line ends are kept, so the same line splitting applies as for
-    the table input. Spark's file index already skips names starting with '_' or '.'.
+    the table input. Spark's file index already skips names starting with '_' or '.', and a file
+    source plans no split for an empty file, so empty files give no row (they have no lines and
+    no words). Each file is one row; ``read_folder_lines`` splits large files over many tasks.
     """
     raw = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("body"),

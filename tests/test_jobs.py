@@ -189,3 +189,15 @@ def test_mean_of_saved_district_totals_prints_like_the_counting_run(spark, tmp_p
     saved.mean_of_saved_totals_job(spark, str(run), out)
     folder = [d for d in os.listdir(out) if d.startswith("run_dir=")]
     assert read_output(os.path.join(out, folder[0]))[0] == "1297726.5714285714\n"
+
+
+def test_text_folder_reader_gives_one_row_per_visible_file(spark, tmp_path):
+    from tallyframe.plans.words import count_normalized_words
+    from tallyframe.sources.text_files import read_text_folder
+
+    src = write_inputs(tmp_path / "in", {"a.txt": "x y\r\nz", "b.txt": "", ".b.txt.crc": "junk", "_SUCCESS": ""})
+    files = read_text_folder(spark, src)
+    rows = sorted((r.name, r.body) for r in files.collect())
+    # An empty file has no split, so no row; it has no lines or words either.
+    assert rows == [("a.txt", "x y\r\nz")]
+    assert sorted(tuple(r) for r in count_normalized_words(files).collect()) == [("x", 1), ("y", 1), ("z", 1)]
