@@ -201,3 +201,11 @@ def test_text_folder_reader_gives_one_row_per_visible_file(spark, tmp_path):
     # An empty file has no split, so no row; it has no lines or words either.
     assert rows == [("a.txt", "x y\r\nz")]
     assert sorted(tuple(r) for r in count_normalized_words(files).collect()) == [("x", 1), ("y", 1), ("z", 1)]
+
+
+def test_strict_tax_job_fails_without_output(spark, tmp_path):
+    src = write_inputs(tmp_path / "in", {"tax.csv": "x,STATE,x,level,amount\n0,AL,0,1,10.90\n0,AL,0,1,.45\n"})
+    out = str(tmp_path / "out")
+    with pytest.raises(PySparkException):
+        taxes.state_level_totals_job(spark, src, out)
+    assert not os.path.exists(out)
