@@ -35,6 +35,8 @@ def number_rows(
     """
     within = list(within)
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
+    # A fixed partition count: adaptive execution then leaves the partitions as they are, so the
+    # partition ids seen by the rows and by the offset table below are the same.
     ranged = df.repartitionByRange(_shuffle_partitions(df), *keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id()
     tagged = ranged.select(
