@@ -122,3 +122,17 @@ def test_totals_round_trip(spark, tmp_path):
     T.write_scalar(back.transform(T.mean_of_totals), mean)
     part = [p for p in os.listdir(mean) if p.startswith("part-")]
     assert open(os.path.join(mean, part[0])).read() == "1.5\n"
+
+
+def test_read_lines_numbers_each_file(spark, tmp_path):
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    (folder / "a.txt").write_text("one two\n\nthree\n")
+    (folder / "b.txt").write_text("four")
+    (folder / "_SUCCESS").write_text("")
+    lines = T.read_lines(spark, str(folder))
+    assert lines.columns == ["doc_id", "line_no", "line"]
+    by_doc = {}
+    for r in lines.collect():
+        by_doc.setdefault(r.doc_id, []).append((r.line_no, r.line))
+    assert sorted(sorted(v) for v in by_doc.values()) == [[(1, "four")], [(1, "one two"), (2, ""), (3, "three")]]
