@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import raw_words, split_lines
+from tallyframe.functions.text import counted_part, raw_words, split_lines
 from tallyframe.operators.tokens import with_counted_words
-from tallyframe.sources.text_files import files_from_table, text_lines
+from tallyframe.sources.tables import read_table, spread
+from tallyframe.sources.text_files import files_from_table, text_lines, visible_files
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,30 +28,36 @@ def line_word_counts(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per folder: files, null and empty bodies, lines, raw and counted words, UTF-8 bytes."""
-    files = _files(spark, tables_dir)
-    per_file = files.groupBy("dir").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count(F.when(F.col("body").isNull(), 1)).alias("null_bodies"),
-        F.count(F.when(F.col("body") == "", 1)).alias("empty_files"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"),
+    """Per folder: files, null and empty bodies, lines, raw and counted words, UTF-8 bytes.
+
+    One scan: each file's own figures are taken before its lines are exploded (an outer explode,
+    so a file without lines still gives one row) and counted on that file's first row only."""
+    files = visible_files(read_table(spark, tables_dir, "text_files"))
+    body = F.col("body")
+    per_file = files.select(
+        "dir",
+        "file_id",
+        body.isNull().alias("null_body"),
+        (body == "").alias("empty_body"),
+        F.coalesce(F.octet_length(body), F.lit(0)).cast("long").alias("file_bytes"),
+        F.posexplode_outer(split_lines(body)).alias("pos", "line"),
     )
-    per_line = line_word_counts(text_lines(spark, tables_dir, keep=("dir",)), "dir").groupBy("dir").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("raw_words").cast("long").alias("raw_words"),
-        F.sum("counted").cast("long").alias("counted_words"),
+    rows = spread(per_file, "file_id", "pos")
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    line = F.col("line")
+    summary = rows.groupBy("dir").agg(
+        F.count(F.when(first, 1)).alias("files"),
+        F.count(F.when(first & F.col("null_body"), 1)).alias("null_bodies"),
+        F.count(F.when(first & F.coalesce(F.col("empty_body"), F.lit(False)), 1)).alias("empty_files"),
+        F.count(line).alias("lines"),
+        F.coalesce(F.sum(F.size(raw_words(line))), F.lit(0)).cast("long").alias("raw_words"),
+        F.coalesce(F.sum(F.when(line.isNotNull(), F.size(raw_words(counted_part(line))))), F.lit(0))
+        .cast("long")
+        .alias("counted_words"),
+        F.sum(F.when(first, F.col("file_bytes")).otherwise(F.lit(0))).cast("long").alias("bytes"),
     )
-    joined = per_file.join(per_line, "dir", "left")
-    zero = F.lit(0).cast("long")
-    return joined.select(
-        "dir",
-        "files",
-        "null_bodies",
-        "empty_files",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("raw_words", zero).alias("raw_words"),
-        F.coalesce("counted_words", zero).alias("counted_words"),
-        "bytes",
+    return summary.select(
+        "dir", "files", "null_bodies", "empty_files", "lines", "raw_words", "counted_words", "bytes"
     )
 
 
