@@ -11,45 +11,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import cut_lineage
+from tallyframe.session import cut_lineage, stored
 
 
-def undirected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Both directions of every edge as ``(src, dst)``."""
-    return edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
-        edges.select(F.col(b).alias("src"), F.col(a).alias("dst"))
-    )
-
-
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)``: the smallest node of each connected component, for every node on
     an edge.
 
-    Min-label propagation with shortcutting: every round a node takes the smallest label among
-    itself and its neighbours, then the label of its label, which roughly halves the remaining
-    distance to the component's smallest node."""
-    links = cut_lineage(undirected(edges, a, b).distinct())
-    labels = cut_lineage(
-        links.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+    Every round hangs each node below its smallest neighbour, follows these parents to their
+    roots, and replaces the ends of all edges by their roots. Edges inside a tree vanish and the
+    others become fewer, until none is left; chains shrink geometrically. Each join reads stored
+    tables, so a root that most nodes share is split over many tasks."""
+    ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y"))
+    labels = stored(
+        ends.select(F.col("x").alias("node")).unionByName(ends.select(F.col("y").alias("node"))).distinct()
+        .select("node", F.col("node").alias("component"))
     )
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+    links = stored(_proper(ends))
+    while not links.isEmpty():
+        roots = _roots(stored(links.groupBy(F.col("y").alias("child")).agg(F.min("x").alias("parent"))))
+        labels = stored(_follow(labels, "component", roots))
+        links = stored(_proper(_follow(_follow(links, "x", roots), "y", roots)))
+    return labels
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    """Distinct links between different nodes, the smaller end first."""
+    return links.where(F.col("x") != F.col("y")).select(
+        F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")
+    ).distinct()
+
+
+def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """``rows`` with ``column`` replaced by its parent where it has one."""
+    return rows.join(parents, F.col(column) == F.col("child"), "left").withColumn(
+        column, F.coalesce("parent", column)
+    ).select(*rows.columns)
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """Each child with the root of its tree, by doubling the distance looked up."""
+    while True:
+        above = parents.select(F.col("child").alias("via"), F.col("parent").alias("above"))
+        jumped = stored(
+            parents.join(above, F.col("parent") == F.col("via"), "left").select(
+                "child", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")
+            )
         )
-        jumped = stepped.alias("s").join(
-            stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left"
-        ).select(F.col("s.node").alias("node"), F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        parents = jumped.select("child", "parent")
+        if jumped.where("moved").isEmpty():
+            return parents
 
 
 def pagerank(

@@ -1,7 +1,9 @@
-"""Session-level helpers: the shared checkpoint folder and cutting long lineages."""
+"""Session-level helpers: the shared work folder, intermediate tables and cutting long lineages."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +36,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     iterative jobs keep short plans and a lost executor recomputes from the checkpoint."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and return a DataFrame reading it.
+
+    Every later use reads the same rows, whichever executors are lost meanwhile. The result also
+    carries no partitioning, so a join on it shuffles both sides and adaptive execution can split
+    a hot key. The folder has a fresh name and is left to the retention of the work folder."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
