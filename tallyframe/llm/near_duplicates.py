@@ -33,7 +33,7 @@ from tallyframe.sources.tables import read_table
 COLLECTION = 8
 ROWS = 3
 #: Members of an undecided bucket are compared in blocks of this many.
-BLOCK = 128
+BLOCK = 512
 #: Shingles taken at once when the members of two blocks are compared.
 COLUMNS = 1 << 14
 
