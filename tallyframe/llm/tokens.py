@@ -8,11 +8,10 @@ the ids are the same, and running text repeats most of its words.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
-
 #: How a tokenizer treats white space: a byte-level one joins a single space to the word after it,
 #: a word-level one drops all white space.
 SPACE_JOINS = "joins"
@@ -29,6 +28,10 @@ def tokenizer_json(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+#: A word of Latin letters and the marks that end it. Every tokenizer here cuts between the two.
+_WORD_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]+)")
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -45,32 +48,51 @@ class TextEncoder:
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of ``text`` whose ids, one after the other, are the text's ids."""
-        if self._joins:
-            parts = _ONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-            return parts[:1] + [" " + part for part in parts[1:]]
-        return [text] if _SEPARATORS.search(text) else text.split()
+    def _fresh(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def _learn(self, words: list[str]) -> None:
+        """Remember ``words``, each with the space before it where the tokenizer joins the two."""
         if len(self._young) > self._capacity:
             self._young, self._old = {}, self._young
-        missing = [word for word in set(words) if word not in self._young]
-        new = [word for word in missing if word not in self._old]
-        self._young.update((word, self._old[word]) for word in missing if word in self._old)
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._young.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        young, old, new, marked = self._young, self._old, set(), []
+        for word in set(words):
+            if word in young:
+                continue
+            if word in old:
+                young[word] = old[word]
+            elif parts := _WORD_AND_MARKS.fullmatch(word):
+                marked.append((word, *parts.groups()))
+                if parts[1] not in young:
+                    new.add(parts[1])
+            else:
+                new.add(word)
+        space = " " if self._joins else ""
+        new = list(new)
+        young.update(zip(new, self._fresh([space + word for word in new])))
+        marks = list({mark for _, _, mark in marked})
+        marks = dict(zip(marks, self._fresh(marks)))
+        young.update((word, young[letters] + marks[mark]) for word, letters, mark in marked)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text as bytes; null counts as empty."""
         if not text:
             return b""
-        words = self._words(text)
+        first = b""
+        if self._joins:
+            words = _ONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+            first = self._fresh(words[:1])[0]
+            del words[0]
+        elif _SEPARATORS.search(text):
+            return self._fresh([text])[0]
+        else:
+            words = text.split()
         try:
-            return b"".join([self._young[word] for word in words])
+            return first + b"".join([self._young[word] for word in words])
         except KeyError:
             self._learn(words)
-            return b"".join([self._young[word] for word in words])
+            return first + b"".join([self._young[word] for word in words])
 
 
 @lru_cache(maxsize=2)
