@@ -30,6 +30,7 @@ BLOCK_ITEMS = 5_000
 
 _NEAR = [0, *(1 << i for i in range(8)), *(1 << i | 1 << j for i, j in combinations(range(8), 2))]
 _KNOWN_BITS = 20
+_WINDOWS = 2_000
 
 
 def _signs(shingles: np.ndarray) -> np.ndarray:
@@ -61,13 +62,15 @@ class ItemIndex:
         self.maybe = np.zeros(1 << _KNOWN_BITS, bool)
         self.maybe[self.known >> np.uint64(64 - _KNOWN_BITS)] = True
         self.prints = _packed(np.array([_signs(x).sum(axis=0) for x in self.items]).reshape(-1, 64))
-        #: For each item size, the items under every byte that is near one of theirs, by its place.
-        self.tables: dict[int, dict[tuple[int, int], list[int]]] = {}
-        for item, (shingles, print_) in enumerate(zip(self.items, self.prints.tolist())):
-            table = self.tables.setdefault(len(shingles), {})
-            for place, byte in enumerate(print_):
-                for flips in _NEAR:
-                    table.setdefault((place, byte ^ flips), []).append(item)
+        #: For each item size: its items, and which of them stand under a byte at each of eight places.
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        sizes = np.array([len(x) for x in self.items], np.int64)
+        for size in np.unique(sizes).tolist():
+            items = np.flatnonzero(sizes == size)
+            near = np.zeros((8, 256, len(items)), bool)
+            for flips in _NEAR:
+                near[np.arange(8)[:, None], self.prints[items].T ^ flips, np.arange(len(items))] = True
+            self.tables[size] = items, near
 
     def _windows(self, known: np.ndarray, size: int) -> np.ndarray:
         """Where windows of ``size`` shingles begin that hold enough known ones to be similar."""
@@ -79,23 +82,32 @@ class ItemIndex:
         """``(item_id, start, size, similarity)`` of the best window for each item found in a
         document; start and size count shingles."""
         hits = np.flatnonzero(self.maybe[shingles >> np.uint64(64 - _KNOWN_BITS)])
-        hits = hits[np.isin(shingles[hits], self.known)]
+        if len(hits):  # some are false
+            place = np.minimum(np.searchsorted(self.known, shingles[hits]), len(self.known) - 1)
+            hits = hits[self.known[place] == shingles[hits]]
         if not len(hits):
             return
         known = np.zeros(len(shingles) + 1, np.int64)
         known[hits + 1] = 1
         known = np.cumsum(known)
+        low = max(0, int(hits[0]) - max(self.tables))
+        near_hits = shingles[low : int(hits[-1]) + max(self.tables)]
+        sums = np.zeros((len(near_hits) + 1, 64), np.int32)
+        np.cumsum(_signs(near_hits), axis=0, out=sums[1:])
         best: dict[int, tuple[float, int]] = {}
-        for size, table in self.tables.items():
-            for start in self._windows(known, size).tolist():
-                window = shingles[start : start + size]
-                print_ = _packed(_signs(window).sum(axis=0, keepdims=True))[0]
-                near = {item for place in enumerate(print_.tolist()) for item in table.get(place, ())}
-                for item in near:
-                    if np.bitwise_count(print_ ^ self.prints[item]).sum() <= RADIUS:
-                        similarity = weighted_similarity(window, self.items[item])
-                        if similarity >= self.least:
-                            best[item] = max(best.get(item, (0.0, 0)), (similarity, -start))
+        for size, (items, near) in self.tables.items():
+            every = self._windows(known, size)
+            for at in range(0, len(every), _WINDOWS):
+                starts = every[at : at + _WINDOWS]
+                prints = _packed(sums[starts - low + size] - sums[starts - low])
+                looked_up = near[np.arange(8), prints].any(axis=1)  # windows by items
+                windows, found = np.nonzero(looked_up)
+                apart = np.bitwise_count(prints[windows] ^ self.prints[items[found]]).sum(axis=1)
+                close = apart <= RADIUS
+                for start, item in zip(starts[windows[close]].tolist(), items[found[close]].tolist()):
+                    similarity = weighted_similarity(shingles[start : start + size], self.items[item])
+                    if similarity >= self.least:
+                        best[item] = max(best.get(item, (0.0, 0)), (similarity, -start))
         for item, (similarity, start) in sorted(best.items()):
             yield self.ids[item], -start, len(self.items[item]), similarity
 
