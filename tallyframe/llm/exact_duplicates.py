@@ -161,7 +161,8 @@ class DigestIndex:
         return cls(members, None, shards)._changed(members, members)
 
     def _changed(self, members: DataFrame, touched: DataFrame, whole: bool = False) -> DigestIndex:
-        best = F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id"))).alias("best")
+        copy = F.struct((-F.col("chars")).alias("less"), F.col("doc_id"))
+        best = F.min(F.when(F.col("chars").isNotNull(), copy)).alias("best")
         changes = touched.groupBy("digest").agg(F.count("chars").alias("copies"), best).select(
             F.pmod(F.xxhash64("digest"), F.lit(self._shards)).alias("shard"), "digest", "copies",
             (-F.col("best.less")).alias("chars"), F.col("best.doc_id").alias("keep_id"), F.lit(whole).alias("whole"),
