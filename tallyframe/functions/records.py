@@ -14,8 +14,9 @@ INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:
-    """Array of the fields of a line, trailing empty fields dropped."""
-    stripped = F.regexp_replace(line, f"{sep}+\\z", "")
+    """Array of the fields of a line, trailing empty fields dropped. ``sep`` is taken literally."""
+    sep = "\\Q" + sep + "\\E"
+    stripped = F.regexp_replace(line, f"(?:{sep})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -24,7 +24,6 @@ CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 #   ? ( ) ; _ : , ! ' " -
 # and these letter groups, matched case-sensitively anywhere in a word:
 #   ly  ed  ing  ness
-DELETED_MARKS = "?();_:,!'\"-"
 DELETED_GROUPS = ("ly", "ed", "ing", "ness")
 
 # One regular expression does the end trimming and the deletion in a single scan. The two
@@ -38,12 +37,13 @@ _TRIM_AND_DELETE = (
 
 # A raw word that normalises to empty: control characters other than the five separators,
 # then nothing but deleted marks and letter groups, then control characters again. The
-# lookarounds make it a whole raw word: preceded by the line start or a separator, followed by a
+# lookarounds make it a whole raw word (the group is possessive, so a very long run of marks needs
+# no stack): preceded by the line start or a separator, followed by a
 # separator or the line end, and at least one character long.
 _EMPTIED_WORD = (
     "(?<![^ \\t\\n\\r\\f])(?=[^ \\t\\n\\r\\f])"
     "[\\x00-\\x08\\x0b\\x0e-\\x1f]*"
-    "(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*"
+    "(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*+"
     "[\\x00-\\x08\\x0b\\x0e-\\x1f]*"
     "(?![^ \\t\\n\\r\\f])"
 )
@@ -125,7 +125,7 @@ def counted_part(line: Column) -> Column:
 # only control characters are those other than space, so trimming a token's ends means
 # removing U+0000..U+001F there.
 _EMPTIED_TOKEN_BODY = (
-    "[\\x00-\\x1f]*(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*[\\x00-\\x1f]*(?=\\x20|\\z)"
+    "[\\x00-\\x1f]*(?:[?();_:,!'\"\\-]|" + "|".join(DELETED_GROUPS) + ")*+[\\x00-\\x1f]*(?=\\x20|\\z)"
 )
 
 # Normalisation of every token of a space-separated line at once: control characters at each

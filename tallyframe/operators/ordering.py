@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.session import stored
+
 _PART = "__part"
 _ROW = "__row"
 
@@ -35,15 +37,14 @@ def number_rows(
     """
     within = list(within)
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
-    # A fixed partition count: adaptive execution then leaves the partitions as they are, so the
-    # partition ids seen by the rows and by the offset table below are the same.
     ranged = df.repartitionByRange(_shuffle_partitions(df), *keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id()
-    tagged = ranged.select(
+    # Stored once: the offsets and the rows must come from the very same partitions.
+    tagged = stored(ranged.select(
         "*",
         part.alias(_PART),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW),
-    )
+    ))
     counts = tagged.groupBy(_PART, *within).agg(
         F.count(F.lit(1)).alias("__count"), F.min(_ROW).alias("__first")
     )

@@ -91,8 +91,12 @@ def strict_rows(lines: DataFrame) -> DataFrame:
             F.lit(")"),
         )
     )
-    people = F.when(F.col("reason").isNull(), F.col("people_text").cast("long")).otherwise(failure)
-    return parsed.select("district", people.alias("people"))
+    good = F.col("reason").isNull()
+    return parsed.select(
+        # In both columns, so that no action can leave the check out.
+        F.when(good, F.col("district")).otherwise(failure).alias("district"),
+        F.when(good, F.col("people_text").cast("long")).otherwise(failure).alias("people"),
+    )
 
 
 def totals(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import counted_part, raw_words, split_lines
 from tallyframe.operators.tokens import with_counted_words
-from tallyframe.sources.tables import read_table, spread
+from tallyframe.sources.tables import read_table
 from tallyframe.sources.text_files import files_from_table, text_lines, visible_files
 
 
@@ -42,7 +42,7 @@ def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.octet_length(body), F.lit(0)).cast("long").alias("file_bytes"),
         F.posexplode_outer(split_lines(body)).alias("pos", "line"),
     )
-    rows = spread(per_file, "file_id", "pos")
+    rows = per_file
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     line = F.col("line")
     summary = rows.groupBy("dir").agg(

@@ -41,7 +41,7 @@ def work_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.read_feed_stream(spark, tables_dir, glob=f"{TABLE}.parquet")
+    return jobs.read_feed_stream(spark, f"{tables_dir.rstrip('/')}/{TABLE}.parquet")
 
 
 def run_to_end(query) -> None:

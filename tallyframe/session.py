@@ -28,7 +28,9 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/")
+    # Not the context's checkpoint folder, which is another one in each session: kept tables and
+    # streaming progress must be found again after a restart.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tallyframe-work"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

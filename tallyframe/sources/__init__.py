@@ -1 +1 @@
-"""Inputs: Parquet tables, folders of text files, CSV lines, and spreading of thin scans."""
+"""Inputs: Parquet tables, folders of text files and CSV lines."""

@@ -1,36 +1,10 @@
-"""Loading the Parquet tables a job works on, and spreading thin scans over the cluster."""
+"""Loading the Parquet tables a job works on."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate of ``df`` from its optimised plan (for a scan, the bytes on
-    disk), or None when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # the estimate is an optimisation hint only
-        return None
-
-
-def spread(df: DataFrame, *keys: str | Column, min_bytes: int = 1 << 20) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan yields fewer partitions than there are
-    task slots and holds at least ``min_bytes``, so that the per-row work uses every core.
-
-    A large input already arrives in many splits and is returned unchanged, and so is a small
-    one, for which the exchange would cost more than it saves. Hash partitioning keeps the
-    placement deterministic, so a lost task recomputes the same rows.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    size = estimated_bytes(df)
-    if size is not None and size < min_bytes:
-        return df
-    return df.repartition(slots, *keys)

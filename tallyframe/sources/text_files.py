@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import split_lines
-from tallyframe.sources.tables import read_table, spread
+from tallyframe.sources.tables import read_table
 
 
 def visible_files(files: DataFrame, name: str = "name") -> DataFrame:
@@ -21,9 +21,9 @@ def visible_files(files: DataFrame, name: str = "name") -> DataFrame:
 
 
 def files_from_table(spark: SparkSession, tables_dir: str, table: str = "text_files") -> DataFrame:
-    """The non-hidden files of the ``text_files`` table, spread over the cluster by file."""
+    """The non-hidden files of the ``text_files`` table."""
     files = read_table(spark, tables_dir, table)
-    return spread(visible_files(files), "file_id")
+    return visible_files(files)
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
         "body",
         "modified_at",
     )
-    return spread(files, "file_id")
+    return files
 
 
 def read_folder_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,12 +98,12 @@ def text_lines(
     spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), table: str = "text_files"
 ) -> DataFrame:
     """Numbered lines of the non-hidden files of the ``text_files`` table, with ``keep`` file
-    columns, spread over the cluster by line when the scan is thin.
+    columns.
 
     Spreading lines rather than files matters when a few files hold most of the text: their lines
     land on every task instead of on the few that hold those files."""
     files = visible_files(read_table(spark, tables_dir, table))
-    return spread(lines_of(files, keep=keep), "file_id", "line_no")
+    return lines_of(files, keep=keep)
 
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

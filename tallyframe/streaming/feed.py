@@ -68,7 +68,7 @@ fold_pair_counts = sum_fold(["w1", "w2"], ["n"])
 def read_feed_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming DataFrame of the feed files landing in ``folder`` (names matching ``glob``)."""
+    """A streaming DataFrame of the feed files landing in ``folder``, or in the one file it names; names must match ``glob``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -34,3 +34,14 @@ def test_number_rows_within_groups(spark):
 def test_number_rows_of_nothing(spark):
     empty = spark.createDataFrame([], "word string, n bigint")
     assert number_rows(empty, [F.col("n").desc()]).count() == 0
+
+
+def test_number_rows_with_a_column_outside_the_order(spark):
+    """Ranks do not repeat when Spark may not reuse one exchange for rows and offsets."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 200_000, 1, 7).select(F.hash("id").alias("k"), "id", F.rand().alias("other"))
+        ranks = number_rows(df, [F.col("k").asc()]).agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranks) == (200_000, 1, 200_000)

@@ -62,15 +62,3 @@ def test_filters_reach_the_scan(spark, sf_dir):
     plan = plan_text(QUERIES["word_count"](spark, sf_dir))
     assert "DataFilters: [NOT substring(name" in plan
     assert "ReadSchema: struct<name:string,body:string>" in plan
-
-
-def test_thin_scans_are_spread_only_when_large(spark, tables_root):
-    from tallyframe.sources.text_files import text_lines
-
-    slots = spark.sparkContext.defaultParallelism
-    small = text_lines(spark, os.path.join(tables_root, "sf0.001"))
-    large = text_lines(spark, os.path.join(tables_root, "sf0.1"))
-    # The small table stays in its one scan partition; the large one is spread by line.
-    assert small.rdd.getNumPartitions() == 1
-    assert large.rdd.getNumPartitions() == slots
-    assert "REPARTITION_BY_NUM" in plan_text(large) and "REPARTITION_BY_NUM" not in plan_text(small)

@@ -145,3 +145,9 @@ def test_quoted_rows_against_python_csv(spark, tmp_path):
             integer(plain[3] if len(plain) > 3 else None),
             integer(fields[3] if len(fields) > 3 else None),
         ), line
+
+
+@pytest.mark.parametrize("sep", ["|", ".", "\t", ";", ","])
+def test_split_fields_takes_any_separator_literally(spark, sep):
+    df = spark.createDataFrame([(sep.join(["1", "", "x", "", ""]),)], "line STRING")
+    assert df.select(split_fields(F.col("line"), sep).alias("f")).first().f == ["1", "", "x"]

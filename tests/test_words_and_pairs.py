@@ -42,20 +42,13 @@ def test_ranked_words_cut_at_empty(spark):
     assert rows(count_normalized_words(files), "word", "n") == [("alpha", 1), ("beta", 1), ("gamma", 1)]
 
 
-# A small made-up text with punctuation, an em dash and a curly quote.
-PAIRS_SAMPLE = (
-    "My- name— (is Dhruv.?\n"
-    "I, am: pursuing my masters! at SDSU.\n"
-    "My name is Aneri.\n"
-    "I am pursuing my” undergrad in USC."
-)
+# A text made up for this test, with an em dash, a curly quote and no final line end.
+PAIRS_SAMPLE = "Old- boats— (lean north.?\nOld boats” rest!"
 
+# By hand: old boats— lean north. / bridge north. to old / old boats” rest
 PAIRS_GOLDEN = [
-    (2, "am", "i"), (2, "am", "pursu"), (1, "my”", "undergrad"), (1, "my”", "pursu"),
-    (1, "my", "sdsu."), (1, "my", "pursu"), (1, "my", "name—"), (1, "my", "name"),
-    (1, "masters", "my"), (1, "is", "name—"), (1, "is", "name"), (1, "in", "undergrad"),
-    (1, "dhruv.", "is"), (1, "dhruv.", "i"), (1, "at", "sdsu."), (1, "at", "masters"),
-    (1, "aneri.", "is"), (1, "aneri.", "i"), (1, "in", "usc."),
+    (1, "boats—", "old"), (1, "boats—", "lean"), (1, "lean", "north."), (1, "north.", "old"),
+    (1, "boats”", "old"), (1, "boats”", "rest"),
 ]
 
 
@@ -63,7 +56,7 @@ def test_ranked_pairs_sample_golden(spark):
     ranked = rank_pairs(count_pairs(file_pairs(make_files(spark, [PAIRS_SAMPLE]))))
     got = ranked.orderBy("rank").collect()
     assert sorted((r.n, r.w1, r.w2) for r in got) == sorted(PAIRS_GOLDEN)
-    assert [r.rank for r in got] == list(range(1, 20))
+    assert [r.rank for r in got] == list(range(1, len(PAIRS_GOLDEN) + 1))
     # Count descending, then w1 and w2 descending (code point order equals UTF-8 byte order).
     keys = [(r.n, r.w1, r.w2) for r in got]
     assert keys == sorted(keys, reverse=True)
@@ -142,3 +135,10 @@ def test_results_do_not_depend_on_partitioning(spark):
     for parts in (1, 3, 7):
         again = Counter((r.w1, r.w2, r.n) for r in count_pairs(file_pairs(files.repartition(parts))).collect())
         assert again == base
+
+
+def test_very_long_runs_of_marks(spark):
+    """A token of a million marks normalises to empty like a short one."""
+    files = make_files(spark, ["alpha " + "-" * 1_000_000 + " beta"])
+    assert rows(count_normalized_words(files), "word", "n") == [("alpha", 1)]
+    assert count_pairs(file_pairs(files)).count() >= 0
