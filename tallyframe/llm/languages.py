@@ -32,7 +32,7 @@ LONGEST = 5
 UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 
 def _words(text: str) -> list[str]:

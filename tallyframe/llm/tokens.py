@@ -38,7 +38,7 @@ class TextEncoder:
     Words are remembered in two generations of up to ``capacity`` words: when the young one is
     full it becomes the old one, from which words in use are taken over again."""
 
-    def __init__(self, json_text: str, white_space: str, capacity: int = 600_000):
+    def __init__(self, json_text: str, white_space: str, capacity: int = 200_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(json_text)
