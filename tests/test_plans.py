@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallyframe.catalog import QUERIES
+from tallyframe.operators import ordering
 
 # These run a streaming job or iterate when the DataFrame is built, so their plans are checked
 # elsewhere (their tests run them).
@@ -34,22 +35,37 @@ def sf_dir(tables_root):
     return os.path.join(tables_root, "sf0.001")
 
 
+@pytest.fixture
+def whole_plan(spark, sf_dir, monkeypatch):
+    """The plan of a query, with the plans of the rows that numbering stores on the way."""
+
+    def plan(name):
+        plans = []
+        stored = ordering.stored
+        with monkeypatch.context() as patch:
+            patch.setattr(ordering, "stored", lambda df: plans.append(plan_text(df)) or stored(df))
+            plans.append(plan_text(QUERIES[name](spark, sf_dir)))
+        return "\n".join(plans)
+
+    return plan
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - EAGER))
-def test_no_python_in_plans(spark, sf_dir, name):
-    plan = plan_text(QUERIES[name](spark, sf_dir))
+def test_no_python_in_plans(whole_plan, name):
+    plan = whole_plan(name)
     assert not any(node in plan for node in PYTHON_NODES)
 
 
 @pytest.mark.parametrize("name", ["ranked_words", "ranked_pairs", "rank_saved_counts", "write_totals_text"])
-def test_ranks_use_range_partitioning(spark, sf_dir, name):
-    plan = plan_text(QUERIES[name](spark, sf_dir))
+def test_ranks_use_range_partitioning(whole_plan, name):
+    plan = whole_plan(name)
     assert "rangepartitioning" in plan
     # The only single-partition step is the per-partition offset table.
     assert "row_number()" not in plan
 
 
-def test_carry_window_is_partitioned_by_block(spark, sf_dir):
-    plan = plan_text(QUERIES["ranked_pairs"](spark, sf_dir))
+def test_carry_window_is_partitioned_by_block(whole_plan):
+    plan = whole_plan("ranked_pairs")
     assert "hashpartitioning(file_id" in plan and "__block" in plan
 
 
