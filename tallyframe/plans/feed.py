@@ -20,7 +20,7 @@ from tallyframe.operators.pairs import bridges_from_info
 from tallyframe.plans.pairs import rank_pairs
 from tallyframe.plans.words import rank_words
 from tallyframe.session import work_root
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, stream_path
 from tallyframe.streaming import feed as jobs
 from tallyframe.streaming.kept import read_batches, read_current, summed
 
@@ -31,7 +31,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 # Part of every streaming job's folder name. Raise it when a job's logic or kept-table layout
 # changes, so the new version starts from its own checkpoint instead of resuming an old one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def work_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -41,7 +41,7 @@ def work_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.read_feed_stream(spark, f"{tables_dir.rstrip('/')}/{TABLE}.parquet")
+    return jobs.read_feed_stream(spark, stream_path(tables_dir, TABLE))
 
 
 def run_to_end(query) -> None:
