@@ -7,11 +7,14 @@ the ids are the same, and running text repeats most of its words.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+
 #: How a tokenizer treats white space: a byte-level one joins a single space to the word after it,
 #: a word-level one drops all white space.
 SPACE_JOINS = "joins"
@@ -28,8 +31,14 @@ def tokenizer_json(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-#: A word of Latin letters and the marks that end it. Every tokenizer here cuts between the two.
-_WORD_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]+)")
+#: A word of Latin letters and the ASCII marks that end it. Every tokenizer here cuts between the
+#: two; an apostrophe is no such mark, as it may begin a piece of its own.
+_WORD_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]+)")
+_ANY_SPACE = re.compile(r"\s")
+#: What stands between words that are encoded together. No word without white space gives its id.
+_BETWEEN = {SPACE_JOINS: "\n", SPACE_DROPS: " \x1e "}
+#: Words encoded together.
+_TOGETHER = 100
 
 
 class TextEncoder:
@@ -41,9 +50,13 @@ class TextEncoder:
     def __init__(self, json_text: str, white_space: str, capacity: int = 200_000):
         from tokenizers import Tokenizer
 
+        # Spark gives a task one core; threads of the tokenizer's own would mostly wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(json_text)
         self._tokenizer.encode_special_tokens = True
         self._joins = white_space == SPACE_JOINS
+        self._between = _BETWEEN[white_space]
+        self._between_ids = self._tokenizer.encode(self._between, add_special_tokens=False).ids
         self._capacity = capacity
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
@@ -52,6 +65,19 @@ class TextEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _fresh_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``, which hold no white space but for a space before them.
+        Many short texts cost more than one long one, so words are joined and their ids cut."""
+        if len(self._between_ids) != 1:
+            return self._fresh(words)
+        groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
+        found = []
+        for group, ids in zip(groups, self._fresh([self._between.join(group) for group in groups])):
+            cuts = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self._between_ids[0])
+            cuts = [-4, *cuts.tolist(), len(ids)]
+            found += [ids[a + 4 : b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return found
+
     def _learn(self, words: list[str]) -> None:
         """Remember ``words``, each with the space before it where the tokenizer joins the two."""
         if len(self._young) > self._capacity:
@@ -69,8 +95,10 @@ class TextEncoder:
             else:
                 new.add(word)
         space = " " if self._joins else ""
-        new = list(new)
-        young.update(zip(new, self._fresh([space + word for word in new])))
+        spaced = [word for word in new if _ANY_SPACE.search(word)]
+        young.update(zip(spaced, self._fresh([space + word for word in spaced])))
+        new = list(new.difference(spaced))
+        young.update(zip(new, self._fresh_words([space + word for word in new])))
         marks = list({mark for _, _, mark in marked})
         marks = dict(zip(marks, self._fresh(marks)))
         young.update((word, young[letters] + marks[mark]) for word, letters, mark in marked)
