@@ -67,10 +67,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """``tables[0]`` scores words and ``tables[n]`` n-grams: a row of log frequencies by language."""
+    """``tables[0]`` names the row of a word and ``tables[n]`` that of an n-gram in ``frequencies``,
+    whose rows hold log frequencies by language."""
 
-    def __init__(self, languages: list[str], tables: list[dict[str, np.ndarray]]):
-        self.languages, self.tables = languages, tables
+    def __init__(self, languages: list[str], tables: list[dict[str, int]], frequencies: np.ndarray):
+        self.languages, self.tables, self.frequencies = languages, tables, frequencies
         self._rows: dict[str, int] = {}
         self._scores = np.zeros((0, len(languages)))
 
@@ -78,7 +79,7 @@ class LanguageModel:
         for n in range(LONGEST, 0, -1):
             known = [self.tables[n][gram] for gram in _grams(word, n) if gram in self.tables[n]]
             if known:
-                return np.mean(known, axis=0)
+                return self.frequencies[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def _learn(self, words: list[str]) -> None:
@@ -90,7 +91,7 @@ class LanguageModel:
             self._scores = np.concatenate((self._scores, np.zeros((at + 2 * len(new), len(self.languages)))))
         for row, word in enumerate(new, at):
             own = self.tables[0].get(word)
-            self._scores[row] = self._unseen(word) if own is None else own
+            self._scores[row] = self._unseen(word) if own is None else self.frequencies[own]
             self._rows[word] = row
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # a row a language
     if not sizes:
-        return LanguageModel([], [{} for _ in range(LONGEST + 1)])
+        return LanguageModel([], [{} for _ in range(LONGEST + 1)], np.zeros((0, 0)))
     shares = [part for lang, n in sizes.items() for part in (F.lit(lang), F.lit(int(2**20 * docs_per_language / n)))]
     picked = F.pmod(F.xxhash64("pick"), F.lit(2**20)) < F.element_at(F.create_map(*shares), F.col("lang"))
     counted = labelled.where(picked).select("lang", "text").mapInArrow(
@@ -130,10 +131,10 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     counts = top[languages].fillna(0).to_numpy(float)
     total = np.array([[totals.get((size, lang), 0) for lang in languages] for size in range(LONGEST + 1)], float)
     scores = np.log((counts + 0.1) / (total[top["size"].to_numpy(int)] + 1))
-    tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-    for size, term, score in zip(top["size"], top["term"], scores):
-        tables[size][term] = score
-    return LanguageModel(languages, tables)
+    tables: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    for row, (size, term) in enumerate(zip(top["size"], top["term"])):
+        tables[size][term] = row
+    return LanguageModel(languages, tables, scores)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
