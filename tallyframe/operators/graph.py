@@ -70,7 +70,6 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """``(node, score)``: PageRank of the weighted undirected graph, the solution of
@@ -90,7 +89,8 @@ def pagerank(
     node carries its current and previous scores through the same join, so a round reads the
     scores once and plans stay linear. The iteration starts from the walk's own stationary shares
     W(u) / sum W. The lineage is cut and progress measured every ``check_every`` rounds;
-    iteration stops once the scores moved by less than ``tolerance`` in total over those rounds."""
+    iteration stops once the scores moved by less than ``tolerance`` in total over those rounds.
+    Where they stop settling before that, an error is raised rather than unfinished scores returned."""
     # The edges feed several setup steps; compute them once.
     edges = cut_lineage(edges.select(a, b, weight))
     both = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"), F.col(weight).alias("w")).unionByName(
@@ -109,8 +109,8 @@ def pagerank(
     start = F.col("total") / F.lit(float(grand))
     state = cut_lineage(out_weight.select(F.col("src").alias("node"), start.alias("score"), start.alias("prev")))
     omega = 0.0
-    rounds = 0
-    while rounds < max_rounds:
+    rounds, moved_before = 0, float("inf")
+    while True:
         checkpointed = state
         for _ in range(check_every):
             if rounds == 0:
@@ -134,5 +134,7 @@ def pagerank(
             F.sum(F.abs(F.col("score") - F.col("old")))
         ).first()[0]
         if moved is None or moved < tolerance:
-            break
-    return state.select("node", "score")
+            return state.select("node", "score")
+        if not moved < moved_before:
+            raise RuntimeError(f"scores still move by {moved} after {rounds} rounds; tolerance {tolerance} is out of reach")
+        moved_before = moved

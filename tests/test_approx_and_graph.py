@@ -174,3 +174,9 @@ def test_word_graph_components_query(spark, tmp_path):
     got = sorted(map(tuple, graph.word_graph_components(spark, tables).collect()))
     # (b, c) and (e, x) are bridges seen once; they are not edges.
     assert got == [("a", "a", 2), ("b", "a", 2), ("c", "c", 3), ("d", "c", 3), ("e", "c", 3)]
+
+
+def test_pagerank_out_of_reach_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "d", 1)], "a string, b string, weight long")
+    with pytest.raises(RuntimeError, match="out of reach"):
+        pagerank(edges, tolerance=0.0)
