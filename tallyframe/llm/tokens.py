@@ -21,7 +21,7 @@ SPACE_JOINS = "joins"
 SPACE_DROPS = "drops"
 
 _ONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_SPACE_RUN = re.compile(r"^ | $| \s|\s ")
+_SPACE_RUN = re.compile(r"\s\s")
 # str.split() cuts at these four controls, which tokenizers treat as text.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -34,8 +34,9 @@ def tokenizer_json(path: str) -> str:
 #: A word of Latin letters and the ASCII marks that end it. Every tokenizer here cuts between the
 #: two; an apostrophe is no such mark, as it may begin a piece of its own.
 _WORD_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]+)")
-_ANY_SPACE = re.compile(r"\s")
-#: What stands between words that are encoded together. No word without white space gives its id.
+#: White space but for single line feeds before text.
+_SPACED = re.compile(r"[^\S\n]|\n\n|\n\Z")
+#: What stands between words that are encoded together. A word gives its id once for each line feed.
 _BETWEEN = {SPACE_JOINS: "\n", SPACE_DROPS: " \x1e "}
 #: Words encoded together.
 _TOGETHER = 100
@@ -47,7 +48,7 @@ class TextEncoder:
     Words are remembered in two generations of up to ``capacity`` words: when the young one is
     full it becomes the old one, from which words in use are taken over again."""
 
-    def __init__(self, json_text: str, white_space: str, capacity: int = 200_000):
+    def __init__(self, json_text: str, white_space: str, capacity: int = 400_000):
         from tokenizers import Tokenizer
 
         # Spark gives a task one core; threads of the tokenizer's own would mostly wait for each other.
@@ -66,8 +67,9 @@ class TextEncoder:
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def _fresh_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each of ``words``, which hold no white space but for a space before them.
-        Many short texts cost more than one long one, so words are joined and their ids cut."""
+        """The ids of each of ``words``, which hold no white space but for a space before them and
+        single line feeds. Many short texts cost more than one long one, so words are joined
+        and their ids cut."""
         if len(self._between_ids) != 1:
             return self._fresh(words)
         groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
@@ -75,17 +77,20 @@ class TextEncoder:
         for group, ids in zip(groups, self._fresh([self._between.join(group) for group in groups])):
             cuts = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self._between_ids[0])
             cuts = [-4, *cuts.tolist(), len(ids)]
-            found += [ids[a + 4 : b] for a, b in zip(cuts[:-1], cuts[1:])]
+            at = 0
+            for word in group:
+                till = at + 1 + word.count(self._between)
+                found.append(ids[cuts[at] + 4 : cuts[till]])
+                at = till
         return found
 
     def _learn(self, words: list[str]) -> None:
-        """Remember ``words``, each with the space before it where the tokenizer joins the two."""
+        """Remember ``words``, each with the space before it where the tokenizer joins the two. A
+        word that begins with a line feed has no space before it."""
         if len(self._young) > self._capacity:
             self._young, self._old = {}, self._young
         young, old, new, marked = self._young, self._old, set(), []
-        for word in set(words):
-            if word in young:
-                continue
+        for word in set(words).difference(young):
             if word in old:
                 young[word] = old[word]
             elif parts := _WORD_AND_MARKS.fullmatch(word):
@@ -94,11 +99,11 @@ class TextEncoder:
                     new.add(parts[1])
             else:
                 new.add(word)
-        space = " " if self._joins else ""
-        spaced = [word for word in new if _ANY_SPACE.search(word)]
-        young.update(zip(spaced, self._fresh([space + word for word in spaced])))
+        whole = (lambda word: word if word[0] == "\n" else " " + word) if self._joins else str
+        spaced = [word for word in new if _SPACED.search(word)]
+        young.update(zip(spaced, self._fresh(list(map(whole, spaced)))))
         new = list(new.difference(spaced))
-        young.update(zip(new, self._fresh_words([space + word for word in new])))
+        young.update(zip(new, self._fresh_words(list(map(whole, new)))))
         marks = list({mark for _, _, mark in marked})
         marks = dict(zip(marks, self._fresh(marks)))
         young.update((word, young[letters] + marks[mark]) for word, letters, mark in marked)
@@ -109,7 +114,8 @@ class TextEncoder:
             return b""
         first = b""
         if self._joins:
-            words = _ONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+            runs = text[0] == " " or text[-1] == " " or _SPACE_RUN.search(text)
+            words = _ONE_SPACE.split(text) if runs else text.replace("\n", " \n").split(" ")
             first = self._fresh(words[:1])[0]
             del words[0]
         elif _SEPARATORS.search(text):
