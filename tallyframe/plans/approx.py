@@ -59,10 +59,11 @@ def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sketched_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    words = _counted(spark, tables_dir)
-    sketch = count_min_sketch(words, "word", CMS_WIDTH, CMS_DEPTH)
-    vocabulary = words.select("word").distinct()
-    return count_min_estimates(vocabulary, "word", sketch, CMS_WIDTH, CMS_DEPTH), words
+    """``(estimates, counts)``. Occurrences are combined per word first, so the sketch adds one
+    weighted row per word, and both uses of the counts read one shuffle."""
+    counts = _counted(spark, tables_dir).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    sketch = count_min_sketch(counts, "word", CMS_WIDTH, CMS_DEPTH, weight="n")
+    return count_min_estimates(counts, "word", sketch, CMS_WIDTH, CMS_DEPTH), counts
 
 
 def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +76,8 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str, share: float = 0.01
     """Words whose Count-Min estimate reaches ``share`` of all counted words: every word that
     truly does is listed (estimates never undercount), and one below half of it only if the
     sketch overcounts it by more than its bound."""
-    estimates, words = _sketched_counts(spark, tables_dir)
-    total = words.agg(F.count(F.lit(1))).scalar()
+    estimates, counts = _sketched_counts(spark, tables_dir)
+    total = counts.agg(F.sum("n")).scalar()
     heavy = estimates.where(F.col("est") >= total.cast("double") * F.lit(share))
     return heavy.select("word", F.col("est").cast("long").alias("est_n"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import counted_part, raw_words, split_lines
 from tallyframe.operators.tokens import with_counted_words
+from tallyframe.session import stored
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text_files import files_from_table, text_lines, visible_files
 
@@ -113,12 +114,15 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     the group) and group size.
 
     Files are grouped by the SHA-256 digest and byte length of their body, so only 40 bytes per
-    file cross the shuffle instead of the whole text."""
+    file cross the shuffle instead of the whole text. The digests and the groups are stored, so
+    texts are read once and the rows of a much-copied file are split over many tasks."""
     files = _files(spark, tables_dir).where(F.col("body").isNotNull() & (F.col("body") != ""))
-    digests = files.select(
-        "file_id", F.sha2(F.col("body"), 256).alias("digest"), F.octet_length("body").alias("size")
+    digests = stored(
+        files.select("file_id", F.sha2(F.col("body"), 256).alias("digest"), F.octet_length("body").alias("size"))
+    )
+    groups = stored(
+        digests.groupBy("digest", "size")
+        .agg(F.min("file_id").alias("group_id"), F.count(F.lit(1)).alias("files"))
+        .where(F.col("files") >= 2)
     )
-    groups = digests.groupBy("digest", "size").agg(
-        F.min("file_id").alias("group_id"), F.count(F.lit(1)).alias("files")
-    ).where(F.col("files") >= 2)
     return digests.join(groups, ["digest", "size"]).select("file_id", "group_id", "files")

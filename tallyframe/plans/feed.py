@@ -5,7 +5,8 @@ The streaming queries run with ``availableNow`` over the feed table's folder and
 checkpoints and result tables under ``<checkpoint dir>/tallyframe-streams/``. The checkpoint dir
 comes from the session (``spark.checkpoint.dir`` or the context's checkpoint dir, else the
 warehouse folder), which on a cluster is shared storage. Calling a query again resumes from its
-checkpoint: files already processed are not read again.
+checkpoint: files already processed are not read again. Where one of them was replaced or taken away,
+the query starts afresh from the files that are there.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tallyframe.plans.words import rank_words
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, stream_path
 from tallyframe.streaming import feed as jobs
+from tallyframe.streaming.inputs import input_generation
 from tallyframe.streaming.kept import read_batches, read_current, summed
 
 TABLE = "line_feed"
@@ -31,13 +33,15 @@ SESSION_GAP_SECONDS = 30 * 60
 
 # Part of every streaming job's folder name. Raise it when a job's logic or kept-table layout
 # changes, so the new version starts from its own checkpoint instead of resuming an old one.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
-def work_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """The shared folder of the streaming job ``name`` over the tables in ``tables_dir``."""
+def work_folder(spark: SparkSession, name: str, tables_dir: str, table: str = TABLE) -> str:
+    """The shared folder of the streaming job ``name`` over ``table`` in ``tables_dir``: a new one
+    when files that the job has counted were replaced or taken away."""
     tag = format(zlib.crc32(tables_dir.rstrip("/").encode("utf-8")), "08x")
-    return f"{work_root(spark)}/tallyframe-streams/{name}-v{STATE_VERSION}-{tag}"
+    work = f"{work_root(spark)}/tallyframe-streams/{name}-v{STATE_VERSION}-{tag}"
+    return f"{work}/{input_generation(spark, stream_path(tables_dir, table), f'{work}/inputs')}"
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

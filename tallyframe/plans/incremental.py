@@ -18,7 +18,7 @@ LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 
 def word_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word totals kept by merging in the ``text_files`` rows as they arrive."""
-    work = work_folder(spark, "word_totals_merge", tables_dir)
+    work = work_folder(spark, "word_totals_merge", tables_dir, "text_files")
     files = spark.readStream.schema(TEXT_FILES_SCHEMA).parquet(stream_path(tables_dir, "text_files"))
     run_to_end(jobs.merge_word_totals(files, f"{work}/totals", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/totals", jobs.WORD_TOTALS, jobs.fold_word_totals)
@@ -27,7 +27,7 @@ def word_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checked district totals kept current as ``ballot_lines`` arrive; malformed lines go to a
     kept quarantine table beside them."""
-    work = work_folder(spark, "incremental_district_totals", tables_dir)
+    work = work_folder(spark, "incremental_district_totals", tables_dir, "ballot_lines")
     lines = spark.readStream.schema(LINES_SCHEMA).parquet(stream_path(tables_dir, "ballot_lines"))
     run_to_end(jobs.keep_district_totals(lines, f"{work}/totals", f"{work}/quarantine", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/totals", jobs.DISTRICT_TOTALS, jobs.fold_district_totals)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import counted_words_of_line, neighbour_pairs
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.pairs import line_pair_rows
+from tallyframe.session import stored
 from tallyframe.sinks.text import write_ranked
 from tallyframe.sources.text_files import lines_of, read_folder_lines, text_lines
 
@@ -83,9 +84,10 @@ def word_sides(counts: DataFrame) -> DataFrame:
 
 
 def pair_association(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
-    """Pointwise mutual information of pairs seen at least ``min_count`` times."""
-    counts = _pair_counts(spark, tables_dir)
-    sides = word_sides(counts)
+    """Pointwise mutual information of pairs seen at least ``min_count`` times. Both sides of the
+    joins are stored, so the pairs of a word found in most of them are split over many tasks."""
+    counts = stored(_pair_counts(spark, tables_dir))
+    sides = stored(word_sides(counts))
     pairs_total = counts.agg(F.sum("n")).scalar().cast("double")
     frequent = counts.where(F.col("n") >= min_count)
     s1 = sides.select(F.col("word").alias("w1"), F.col("sides").alias("c1"))

@@ -2,8 +2,9 @@
 
 Counted words are those the ranked word count counts: raw words of each line, normalised, cut
 at the first word that normalises to empty. Every statistic starts from per-(group, word)
-counts that Spark combines before shuffling; joins attach small per-group or per-word totals and
-leave skewed keys to adaptive execution, which splits oversized join partitions.
+counts that Spark combines before shuffling; joins attach small per-group or per-word totals.
+Adaptive execution splits a hot key only where neither side of the join is an aggregation, so a
+join that may have one reads stored tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.tokens import counted_tokens, counted_words
 from tallyframe.plans.words import count_line_words
+from tallyframe.session import stored
 from tallyframe.sources.text_files import files_from_table, text_lines
 
 
@@ -52,10 +54,11 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (file, word): tf = share of the file's counted words, idf = ln(D / df), and their
-    product; D counts files with at least one counted word."""
-    per_file = per_file_counts(_lines(spark, tables_dir))
+    product; D counts files with at least one counted word. Both sides of the join on the word are
+    stored, so the rows of a word found in every file are split over many tasks."""
+    per_file = stored(per_file_counts(_lines(spark, tables_dir)))
     file_sizes = per_file.groupBy("file_id").agg(F.sum("n").alias("size"))
-    doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    doc_freq = stored(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     files_with_words = file_sizes.agg(F.count(F.lit(1))).scalar()
     scored = per_file.join(file_sizes, "file_id").join(doc_freq, "word")
     tf = F.col("n").cast("double") / F.col("size").cast("double")

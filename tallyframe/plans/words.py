@@ -20,7 +20,7 @@ from tallyframe.functions.text import raw_words
 from tallyframe.operators.ordering import number_rows
 from tallyframe.operators.tokens import counted_tokens, counted_words, raw_token_rows
 from tallyframe.sinks.text import write_ranked, write_totals
-from tallyframe.sources.text_files import files_from_table, lines_of, read_folder_lines, text_lines
+from tallyframe.sources.text_files import files_from_table, lines_of, read_unnumbered_lines, text_lines
 
 
 def count_raw_words(files: DataFrame) -> DataFrame:
@@ -75,12 +75,12 @@ def normalized_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count raw words of the text files under ``input_path``; write ``word<TAB>n`` lines in
     byte order of the word to the new folder ``output_path``."""
-    lines = read_folder_lines(spark, input_path).withColumnRenamed("line", "body")
+    lines = read_unnumbered_lines(spark, input_path).withColumnRenamed("line", "body")
     write_totals(count_raw_words(lines), output_path, ["word"], "n")
 
 
 def ranked_words_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Rank normalised words of the text files under ``input_path``; write ``n<TAB>word`` lines
     in rank order as one file in the new folder ``output_path``."""
-    ranked = rank_words(count_line_words(read_folder_lines(spark, input_path)))
+    ranked = rank_words(count_line_words(read_unnumbered_lines(spark, input_path)))
     write_ranked(ranked, output_path, "n", ["word"])

@@ -51,6 +51,12 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     return files
 
 
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line)`` for every line of the non-hidden files under ``path``, in one scan: for jobs that
+    need no line numbers."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def read_folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, line_no, line)`` for every line of the non-hidden files under ``path``, read
     with Spark's splittable line reader, so one large file is read by many tasks.

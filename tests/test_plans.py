@@ -6,6 +6,7 @@ import pytest
 
 from tallyframe.catalog import QUERIES
 from tallyframe.operators import ordering
+from tallyframe.plans import words
 
 # These run a streaming job or iterate when the DataFrame is built, so their plans are checked
 # elsewhere (their tests run them).
@@ -74,6 +75,31 @@ def test_top_k_is_cut_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_word_count_job_reads_the_text_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.txt").write_text("some words\n")
+    plans = []
+    monkeypatch.setattr(words, "write_totals", lambda df, *rest: plans.append(plan_text(df)))
+    words.word_count_job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert plans[0].count("FileScan text") == 1 and "Join" not in plans[0]
+
+
+@pytest.mark.parametrize("name", ["tf_idf", "pair_association", "duplicate_files"])
+def test_joins_that_may_meet_a_hot_key_can_be_split(spark, sf_dir, monkeypatch, name):
+    # Without broadcasts, as for large tables. Spark splits a hot key only where both sides of the
+    # join are sorted straight from their exchanges.
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(setting, "-1")
+    try:
+        lines = plan_text(QUERIES[name](spark, sf_dir)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    last_join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    depth = lines[last_join].index("SortMergeJoin")
+    sides = [i for i, line in enumerate(lines) if i > last_join and line[depth:].startswith(("+- Sort", ":- Sort"))]
+    assert len(sides) == 2 and all("Exchange" in lines[i + 1] for i in sides)
+
+
 def test_filters_reach_the_scan(spark, sf_dir):
     plan = plan_text(QUERIES["word_count"](spark, sf_dir))
     assert "DataFilters: [NOT substring(name" in plan

@@ -100,6 +100,26 @@ def test_word_count_each_message_once_across_restarts(spark, tmp_path):
     assert got == brute
 
 
+def test_a_replaced_table_is_counted_afresh(spark, tmp_path):
+    from tallyframe.plans import feed
+
+    table = tmp_path / "line_feed.parquet"
+    table.mkdir()
+
+    def counts():
+        return {r.word: r.n for r in feed.streaming_word_count(spark, str(tmp_path)).collect()}
+
+    write_feed_file(table / "a.parquet", [(1, "s", 1, T0, T0, "old word")])
+    assert counts() == {"old": 1, "word": 1}
+    write_feed_file(table / "b.parquet", [(2, "s", 2, T0, T0, "word")])
+    assert counts() == {"old": 1, "word": 2}
+    write_feed_file(table / "a.parquet", [(1, "s", 1, T0, T0, "another word")])
+    assert counts() == {"another": 1, "word": 2}
+    os.remove(table / "b.parquet")
+    assert counts() == {"another": 1, "word": 1}
+    assert counts() == {"another": 1, "word": 1}
+
+
 def test_landed_messages_count_copies(spark, tmp_path):
     msgs, deliveries = make_feed(seed=9)
     landing = str(tmp_path / "landing")
