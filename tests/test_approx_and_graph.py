@@ -16,7 +16,7 @@ from tallyframe.operators.minhash import shingle_sets, similar_pairs
 from tallyframe.operators.sketches import count_min_estimates, count_min_sketch
 from tallyframe.plans import approx, graph
 
-from conftest import make_files, write_tables
+from made_tables import make_files, write_tables
 
 
 def zipf_words(n, vocabulary, seed):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import feed
 
-from conftest import write_tables
+from made_tables import write_tables
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
 SCHEMA = "msg_id BIGINT, source STRING, seq BIGINT, sent_at TIMESTAMP, received_at TIMESTAMP, line STRING"

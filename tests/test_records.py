@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.records import before_dot, is_integer_text, split_fields
 from tallyframe.plans import ballots, taxes
 
-from conftest import make_lines
+from made_tables import make_lines
 
 # Made-up voting and tax CSV lines covering headers, short rows and textual truncation.
 VOTING = [
@@ -112,7 +112,7 @@ def test_quoted_rows_against_python_csv(spark, tmp_path):
     import csv
     import re
 
-    from conftest import write_tables
+    from made_tables import write_tables
 
     # Made-up ballot lines with quoted names, doubled quotes and quotes inside fields.
     lines = [

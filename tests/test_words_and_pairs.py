@@ -10,7 +10,7 @@ from tallyframe.operators.carry import carry_forward
 from tallyframe.plans.pairs import count_pairs, file_pairs, rank_pairs
 from tallyframe.plans.words import count_normalized_words, count_raw_words, rank_words
 
-from conftest import make_files
+from made_tables import make_files
 
 
 def rows(df, *cols):
