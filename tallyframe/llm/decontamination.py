@@ -2,7 +2,8 @@
 
 An item is the multiset of its five-word shingles. Every document window with as many shingles as
 an item is compared with it: by their 64-bit SimHash fingerprints first, then by exact weighted
-similarity (the sum of the smaller counts over the sum of the larger ones).
+similarity (the sum of the smaller counts over the sum of the larger ones). A document with fewer
+shingles than the item is compared with it as a whole.
 
 **No window is missed for the sake of speed.** A window as similar as asked for shares most of its
 shingles with the benchmark, so windows with fewer known shingles need no fingerprint. Fingerprints
@@ -73,10 +74,10 @@ class ItemIndex:
             self.tables[size] = items, near
 
     def _windows(self, known: np.ndarray, size: int) -> np.ndarray:
-        """Where windows of ``size`` shingles begin that hold enough known ones to be similar."""
-        if len(known) - 1 < size:
-            return known[:0]
-        return np.flatnonzero(known[size:] - known[:-size] >= self.least * size - 1e-9)
+        """Where windows begin that hold enough known shingles to be similar to an item of ``size``.
+        A shorter document is one window."""
+        width = min(size, len(known) - 1)
+        return np.flatnonzero(known[width:] - known[:-width] >= self.least * size - 1e-9)
 
     def search(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(item_id, start, size, similarity)`` of the best window for each item found in a
@@ -97,19 +98,20 @@ class ItemIndex:
         best: dict[int, tuple[float, int]] = {}
         for size, (items, near) in self.tables.items():
             every = self._windows(known, size)
+            width = min(size, len(shingles))
             for at in range(0, len(every), _WINDOWS):
                 starts = every[at : at + _WINDOWS]
-                prints = _packed(sums[starts - low + size] - sums[starts - low])
+                prints = _packed(sums[starts - low + width] - sums[starts - low])
                 looked_up = near[np.arange(8), prints].any(axis=1)  # windows by items
                 windows, found = np.nonzero(looked_up)
                 apart = np.bitwise_count(prints[windows] ^ self.prints[items[found]]).sum(axis=1)
                 close = apart <= RADIUS
                 for start, item in zip(starts[windows[close]].tolist(), items[found[close]].tolist()):
-                    similarity = weighted_similarity(shingles[start : start + size], self.items[item])
+                    similarity = weighted_similarity(shingles[start : start + width], self.items[item])
                     if similarity >= self.least:
                         best[item] = max(best.get(item, (0.0, 0)), (similarity, -start))
         for item, (similarity, start) in sorted(best.items()):
-            yield self.ids[item], -start, len(self.items[item]), similarity
+            yield self.ids[item], -start, min(len(self.items[item]), len(shingles)), similarity
 
 
 FOUND = "doc_id long, item_id long, start long, words long, similarity double"
