@@ -39,8 +39,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares most of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group linked by a similarity of at least 0.8 of the five-word shingles.
+
+    Two documents at 0.8 share a table, and so are compared, with a probability of 99.4 percent;
+    at 0.85 it is 99.9."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
