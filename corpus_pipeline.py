@@ -3,14 +3,14 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on all documents that the one before it
 kept. All but the last return documents with the columns they came with. Between stages the
 documents are written as Parquet in the shared work folder, so a lost executor repeats one stage at
-most. ``doc_id`` names a document: rows that share one stay or go together.
+most. Each row is a document of its own, whether its ``doc_id`` is null, repeated or unique.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.decontamination import benchmark_passages
@@ -22,9 +22,35 @@ from tallyframe.session import stored
 from tallyframe.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``dropped``; documents without a doc_id stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each stored row and the same at every reading:
+    the place of the row's file among all files, then the row's place in that file."""
+    docs = docs if docs.inputFiles() else stored(docs)
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    paths = sorted(row[0] for row in placed.select("_file").distinct().collect())  # a row a file
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_number long, _file string")
+    row = F.shiftleft("_number", 40) + F.col("_at")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, row.alias("_row"))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts, each with its row's number as its id."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is not in ``dropped``."""
+    left = numbered.join(stored(dropped.select("_row").distinct()), "_row", "left_anti")
+    return left.drop("_row")
+
+
+def _first_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The documents without those in ``groups`` (_row, group), but with the first of each group by
+    ``order``, then by doc_id; one without a doc_id comes after the others."""
+    groups = stored(groups)
+    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")
+    first = numbered.select("_row", place).join(groups, "_row").groupBy("group").agg(F.min("place").alias("place"))
+    return _without(numbered, groups.join(first.select("place._row"), "_row", "left_anti"))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +60,11 @@ def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that differs in white space at most."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each group that differs in white space at most: the longest text."""
+    numbered = _numbered(docs)
+    copies = exact_duplicates(_by_row(numbered)).where("group_size > 1")
+    groups = copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _first_of_each(numbered, groups, (-F.length("text")).alias("less"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,12 +72,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     Two documents at 0.8 share a table, and so are compared, with a probability of 99.4 percent;
     at 0.85 it is 99.9."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    numbered = _numbered(docs)
+    linked = near_duplicates(_by_row(numbered), percent=80)
+    return _first_of_each(numbered, linked.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, benchmark_passages(docs, read_table(spark, tables_dir, "benchmark")))
+    numbered = _numbered(docs)
+    found = benchmark_passages(_by_row(numbered), read_table(spark, tables_dir, "benchmark"))
+    return _without(numbered, found.select(F.col("doc_id").alias("_row")))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
 import corpus_pipeline
+from made_tables import write_tables
 from tallyframe.session import stored
 
 
@@ -12,3 +13,17 @@ def test_near_copies_at_four_fifths_go(documents, spark):
     assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
     docs = stored(documents([" ".join(words), " ".join(far)]))
     assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 2
+
+
+def test_stages_drop_rows_whatever_their_ids(spark, tmp_path):
+    item, other = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    near = other.replace("b59", "x")
+    rows = [(3, other), (3, other), (None, other), (4, item), (4, "clean"), (None, item), (None, "free"), (2, near), (2, near + " ")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    tables = write_tables(tmp_path, benchmark=spark.createDataFrame([(1, item)], "item_id long, text string"))
+    left = lambda x: sorted(((r.doc_id, r.text) for r in x.collect()), key=str)
+    docs = stored(corpus_pipeline.without_copies(spark, docs, tables))
+    assert left(docs) == sorted([(3, other), (4, item), (4, "clean"), (None, "free"), (2, near + " ")], key=str)
+    docs = stored(corpus_pipeline.without_near_copies(spark, docs, tables))
+    assert left(docs) == sorted([(4, item), (4, "clean"), (None, "free"), (2, near + " ")], key=str)
+    assert left(corpus_pipeline.without_benchmark(spark, docs, tables)) == [(2, near + " "), (4, "clean"), (None, "free")]
