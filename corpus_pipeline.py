@@ -54,8 +54,9 @@ def _first_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> Da
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in; those without a letter go."""
-    judged = predict_languages(docs, fit_on_labels(docs))
+    """Documents in one of the languages that the labelled ones are in. Those without a letter go, and
+    those of which no word and no part of a word occurs in the labelled ones."""
+    judged = predict_languages(docs, fit_on_labels(docs), familiar=True)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -94,9 +94,10 @@ class LanguageModel:
             self._scores[row] = self._unseen(word) if own is None else self.frequencies[own]
             self._rows[word] = row
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None, familiar: bool = False) -> tuple[str, float]:
         """The text's language and its probability among the learned ones; ``und`` and 0 for a null
-        text and one without letters."""
+        text and one without letters. If texts must be ``familiar``, so is one of which the model
+        knows no word and no n-gram."""
         words = _words(text or "")
         if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNKNOWN, 0.0
@@ -106,6 +107,8 @@ class LanguageModel:
             self._learn(words)
             rows = [self._rows[word] for word in words]
         total = self._scores[rows].sum(axis=0)
+        if familiar and not total.any():  # whatever the model knows scores below 0
+            return UNKNOWN, 0.0
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -137,9 +140,9 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     return LanguageModel(languages, tables, scores)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from the column ``text`` alone. Columns that had
-    these names are replaced."""
+def predict_languages(docs: DataFrame, model: LanguageModel, familiar: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, from the column ``text`` alone (see
+    ``LanguageModel.predict``). Columns that had these names are replaced."""
     docs = docs.drop("lang_pred", "score")
     names = [*docs.columns, "lang_pred", "score"]
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -147,7 +150,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(text) for text in batch.column("text").to_pylist()]
+            found = [sent.value.predict(text, familiar) for text in batch.column("text").to_pylist()]
             languages, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names

@@ -27,3 +27,11 @@ def test_stages_drop_rows_whatever_their_ids(spark, tmp_path):
     docs = stored(corpus_pipeline.without_near_copies(spark, docs, tables))
     assert left(docs) == sorted([(4, item), (4, "clean"), (None, "free"), (2, near + " ")], key=str)
     assert left(corpus_pipeline.without_benchmark(spark, docs, tables)) == [(2, near + " "), (4, "clean"), (None, "free")]
+
+
+def test_texts_in_an_unseen_script_go(spark):
+    rows = [(1, "the cat and the dog", "en"), (3, "the cat and the dog", "en"), (4, "der hund und die katze", "de")] * 4
+    rows += [(20, "привет мир", None), (21, "the привет", None), (22, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
+    assert left == {1, 3, 4, 21}
