@@ -63,6 +63,25 @@ def _roots(parents: DataFrame) -> DataFrame:
             return parents
 
 
+def roots_and_depths(parents: DataFrame) -> DataFrame:
+    """``(child, root, depth)`` for every row of ``parents`` (child, parent): the node without a
+    parent that its parents lead to, and how many steps away that is.
+
+    Each turn doubles the distance looked up, so a chain of n steps takes about log2 n joins. The joins
+    read stored tables, so a parent that many children share is split over many tasks. The parents
+    must not form a circle."""
+    known = parents.select("child", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    while True:
+        known = stored(known)
+        above = known.select(F.col("child").alias("via"), F.col("root").alias("above"), F.col("depth").alias("more"))
+        further = stored(known.join(above, F.col("root") == F.col("via"), "left"))
+        if further.where("above is not null").isEmpty():
+            return known
+        known = further.select(
+            "child", F.coalesce("above", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        )
+
+
 def pagerank(
     edges: DataFrame,
     a: str = "a",
