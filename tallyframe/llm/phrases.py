@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,9 @@ LONGEST = 4
 LEAST_COUNT = 30
 TRIE_PHRASES = 1 << 19
 FILTER_BITS = 26
-#: Texts are cut into blocks of about this many words, between pieces.
-BLOCK_WORDS = 1 << 21
+#: Texts are hashed together up to this many bytes, and kept in blocks of about as many words.
+TOGETHER = 1 << 22
+BLOCK_WORDS = 1 << 20
 
 _BREAKS = ".,;:!?\\x0A-\\x0D"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -88,13 +90,24 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(hashes.view(np.int64))], [*batch.schema.names[1:], "hash"])
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``TOGETHER`` bytes of text, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        till = max(at + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+        yield batch.slice(at, till - at)
+        at = till
+
+
 def _coded(frequent) -> Callable:
     """Texts as hashes of their words; those that are not frequent and the breaks between pieces are 0."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         mark = hasher.words(pa.array(["."]))[0][0]
-        for batch in batches:
+        for batch in (part for batch in batches for part in _parts(batch)):
             words, bounds = hasher.words(batch.column("text"))
             salts = batch.column("salt").to_numpy(zero_copy_only=False).view(np.uint64)
             codes = mixed(words + np.repeat(salts, np.diff(bounds)))
