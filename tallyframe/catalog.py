@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import approx, ballots, corpus, feed, graph, incremental, pairs, saved, taxes, vocabulary, words
+from tallyframe.plans import approx, ballots, corpus, drafts, feed, graph, incremental, offices, pairs, saved, taxes, vocabulary, words
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": words.word_count,
@@ -92,4 +92,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "near_duplicate_files": approx.near_duplicate_files,
     "word_graph_components": graph.word_graph_components,
     "word_rank": graph.word_rank,
+    "split_office_lines": offices.split_office_lines,
+    "restated_district_totals": offices.restated_district_totals,
+    "district_totals_history": offices.district_totals_history,
+    "saved_run_changes": saved.saved_run_changes,
+    "repeated_phrases": drafts.repeated_phrases,
+    "draft_lineage": drafts.draft_lineage,
 }

@@ -24,6 +24,18 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     )
 
 
+def split_at(line: Column, separator: Column) -> Column:
+    """Array of the fields of a line between the places where ``separator``, a column of plain texts,
+    stands; trailing empty fields are dropped. An empty or null separator splits nothing, and an empty
+    line has one empty field."""
+    # Quoted for the pattern; a separator may itself hold the mark that ends a quotation.
+    quoted = F.concat(F.lit("\\Q"), F.replace(separator, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    fields = F.split(line, quoted, -1)
+    used = F.array_max(F.transform(fields, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+    whole = (line == "") | F.coalesce(separator == "", F.lit(True))
+    return F.when(whole, F.array(line)).otherwise(F.slice(fields, F.lit(1), used))
+
+
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a field array; null when the row is shorter."""
     return F.get(fields, F.lit(index))

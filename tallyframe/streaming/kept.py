@@ -48,13 +48,18 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return _read_or_empty(spark, table, schema)
 
 
-def read_current(spark: SparkSession, table: str, schema: str, fold: Fold) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema: str, fold: Fold, before: int | None = None) -> DataFrame:
     """The current result of a kept table: the newest snapshot folded with the batches after
-    it. Only one number, the newest snapshot's batch id, comes to Spark's driver."""
+    it. Only one number, the newest snapshot's batch id, comes to Spark's driver. With ``before``,
+    the result as it was before that batch."""
     columns = _columns(schema)
     snapshots = _read_or_empty(spark, snapshot_root(table), schema + ", upto BIGINT")
-    upto = snapshots.agg(F.max("upto")).first()[0]
     batches = read_batches(spark, table, schema)
+    if before is not None:
+        snapshots = snapshots.where(F.col("upto") < before)
+        if "batch_id" in batches.columns:  # else there is none yet
+            batches = batches.where(F.col("batch_id") < before)
+    upto = snapshots.agg(F.max("upto")).first()[0]
     if upto is None:
         return fold(batches.select(*columns))
     newest = snapshots.where(F.col("upto") == F.lit(upto)).select(*columns)
