@@ -73,9 +73,10 @@ def _blocks(json_text: str, end_id: int, width: int, block_ids: int):
             return pa.RecordBatch.from_pylist([row], _ARROW_BLOCKS)
 
         for batch in batches:
-            for number, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoder.encode_all(batch.column(2))
+            for number, doc_id, encoded in zip(*columns):
                 part = number
-                encoded = encoder.encode(text) + end
+                encoded += end
                 docs.append(doc_id)
                 starts.append(held)
                 ids.append(encoded)

@@ -14,6 +14,8 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: How a tokenizer treats white space: a byte-level one joins a single space to the word after it,
 #: a word-level one drops all white space.
@@ -33,13 +35,20 @@ def tokenizer_json(path: str) -> str:
 
 #: A word of Latin letters and the ASCII marks that end it. Every tokenizer here cuts between the
 #: two; an apostrophe is no such mark, as it may begin a piece of its own.
-_WORD_AND_MARKS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]+)")
+_LETTERS, _MARKS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+", "[!-&(-/:-@\\[-`{-~]+"
+_WORD_AND_MARKS = re.compile(f"({_LETTERS})({_MARKS})")
+_ALL_MARKS = "".join(chr(c) for c in range(33, 127) if re.match(_MARKS, chr(c)))
 #: White space but for single line feeds before text.
 _SPACED = re.compile(r"[^\S\n]|\n\n|\n\Z")
 #: What stands between words that are encoded together. A word gives its id once for each line feed.
 _BETWEEN = {SPACE_JOINS: "\n", SPACE_DROPS: " \x1e "}
 #: Words encoded together.
 _TOGETHER = 100
+#: Texts are looked up together up to this many bytes.
+_LOOKED_UP = 1 << 24
+#: Texts with white space that word-wise encoding treats apart, by how the tokenizer treats spaces.
+_WHITE = "\t-\r\x1c-\x20\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_APART = {SPACE_JOINS: f"[{_WHITE}][{_WHITE}]|^ | $", SPACE_DROPS: "[\x1c-\x1f]"}
 
 
 class TextEncoder:
@@ -57,6 +66,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._joins = white_space == SPACE_JOINS
         self._between = _BETWEEN[white_space]
+        self._apart = _APART[white_space]
         self._between_ids = self._tokenizer.encode(self._between, add_special_tokens=False).ids
         self._capacity = capacity
         self._young: dict[str, bytes] = {}
@@ -99,15 +109,39 @@ class TextEncoder:
                     new.add(parts[1])
             else:
                 new.add(word)
-        whole = (lambda word: word if word[0] == "\n" else " " + word) if self._joins else str
-        spaced = [word for word in new if _SPACED.search(word)]
-        young.update(zip(spaced, self._fresh(list(map(whole, spaced)))))
-        new = list(new.difference(spaced))
-        young.update(zip(new, self._fresh_words(list(map(whole, new)))))
+        self._learn_new(new)
         marks = list({mark for _, _, mark in marked})
         marks = dict(zip(marks, self._fresh(marks)))
         young.update((word, young[letters] + marks[mark]) for word, letters, mark in marked)
 
+    def _learn_new(self, new: set[str]) -> None:
+        whole = (lambda word: word if word[0] == "\n" else " " + word) if self._joins else str
+        spaced = [word for word in new if not word.isalpha() and _SPACED.search(word)]
+        self._young.update(zip(spaced, self._fresh(list(map(whole, spaced)))))
+        new = list(new.difference(spaced))
+        self._young.update(zip(new, self._fresh_words(list(map(whole, new)))))
+
+    def _ids_of(self, words: pa.Array) -> list[bytes]:
+        """The ids of each of ``words``, like ``_learn`` but with the marks at their ends cut off for all
+        words at once."""
+        marked = pc.match_substring_regex(words, f"^{_LETTERS}{_MARKS}$")
+        coded = pc.if_else(marked, pc.utf8_rtrim(words, _ALL_MARKS), words).dictionary_encode()
+        letters = coded.dictionary.to_pylist()
+        if len(self._young) > self._capacity:
+            self._young, self._old = {}, self._young
+        young, old = self._young, self._old
+        new = {word for word in letters if word not in young}
+        known = new & old.keys()
+        young.update((word, old[word]) for word in known)
+        self._learn_new(new - known - {""})
+        ids = [young[word] if word else b"" for word in letters]
+        ids = [ids[number] for number in coded.indices.to_pylist()]
+        ends = pc.replace_substring_regex(words.filter(marked), f"^{_LETTERS}", "").dictionary_encode()
+        marks = self._fresh(ends.dictionary.to_pylist())
+        for i, mark in zip(np.flatnonzero(marked.to_numpy(zero_copy_only=False)).tolist(), ends.indices.to_pylist()):
+            ids[i] += marks[mark]
+        return ids
+
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text as bytes; null counts as empty."""
         if not text:
@@ -128,6 +162,46 @@ class TextEncoder:
             self._learn(words)
             return first + b"".join([self._young[word] for word in words])
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of ``texts``. The distinct words of many texts are looked up once, and
+        their ids put in place by number."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        found, at = [], 0
+        while at < len(texts):
+            before = ends[at - 1] if at else 0
+            till = max(at + 1, int(np.searchsorted(ends, before + _LOOKED_UP, "right")))
+            found += self._encode_part(texts.slice(at, till - at))
+            at = till
+        return found
+
+    def _encode_part(self, texts: pa.Array) -> list[bytes]:
+        apart = pc.fill_null(pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, self._apart)), True)
+        found: list[bytes] = [b""] * len(texts)
+        for i in np.flatnonzero(apart.to_numpy(zero_copy_only=False)).tolist():
+            found[i] = self.encode(texts[i].as_py())
+        plain = texts.filter(pc.invert(apart))
+        if not len(plain):
+            return found
+        words = pc.split_pattern(pc.replace_substring(plain, "\n", " \n" if self._joins else " "), " ")
+        bounds = words.offsets.to_numpy()
+        coded = words.flatten().dictionary_encode()
+        ids, numbers = self._ids_of(coded.dictionary), coded.indices.to_numpy()
+        if self._joins:  # the first word of a text has no space before it
+            numbers = numbers.copy()
+            first, numbers[bounds[:-1]] = np.unique(numbers[bounds[:-1]], return_inverse=True)
+            numbers[bounds[:-1]] += len(ids)
+            ids += self._fresh(coded.dictionary.take(pa.array(first)).to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        counts = sizes[numbers]
+        till = np.cumsum(counts)
+        places = np.repeat(starts[numbers] - till + counts, counts)
+        places += np.arange(len(places))
+        data, cuts = table[places].tobytes(), 4 * np.concatenate(([0], till))[bounds]
+        for i, low, high in zip(np.flatnonzero(~apart.to_numpy(zero_copy_only=False)).tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
+            found[i] = data[low:high]
+        return found
+
 
 @lru_cache(maxsize=2)
 def text_encoder(json_text: str, white_space: str) -> TextEncoder:

@@ -4,8 +4,9 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -28,7 +29,14 @@ def test_encoder_gives_the_tokenizers_ids(tokenizer_dir, name, kind):
     def same(text):
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
+    @settings(deadline=None)
+    @given(st.lists(st.one_of(st.sampled_from(TEXTS), st.text("ab É,.\n\t\x1c\xa0'1", max_size=40), st.text(max_size=20))))
+    def same_together(texts):
+        want = [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in cached.encode_all(pa.array(texts, pa.string()))] == want
+
     same()
+    same_together()
 
 
 @given(st.integers(1, 32).flatmap(lambda w: st.tuples(st.just(w), st.lists(st.integers(0, 2**w - 1), min_size=1))))
