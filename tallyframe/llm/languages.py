@@ -19,20 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyframe.session import stored
 from tallyframe.sources.tables import read_table
 
 #: About this many labelled documents of each language are learned from.
 DOCS_PER_LANGUAGE = 1_000
-#: The model keeps this many most frequent words and n-grams over all languages.
-MODEL_TERMS = 200_000
 LONGEST = 5
 UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 150_000
+_REMEMBERED = 100_000
 
 
 def _words(text: str) -> list[str]:
@@ -120,8 +117,9 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # a row a language
     if not sizes:
         return LanguageModel([], [{} for _ in range(LONGEST + 1)], np.zeros((0, 0)))
-    shares = [part for lang, n in sizes.items() for part in (F.lit(lang), F.lit(int(2**20 * docs_per_language / n)))]
-    picked = F.pmod(F.xxhash64("pick"), F.lit(2**20)) < F.element_at(F.create_map(*shares), F.col("lang"))
+    # Of 2**62 parts, so that even a language with billions of documents gets its share.
+    shares = [part for lang, n in sizes.items() for part in (F.lit(lang), F.lit(min(2**62, 2**62 * docs_per_language // n)))]
+    picked = F.shiftrightunsigned(F.xxhash64("pick"), 2) < F.element_at(F.create_map(*shares), F.col("lang"))
     counted = labelled.where(picked).select("lang", "text").mapInArrow(
         _count_terms, "lang string, size int, term string, n long"
     )
@@ -130,10 +128,13 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     totals = {(r["size"], r["lang"]): r["n"] for r in terms.groupBy("size", "lang").agg(F.sum("n").alias("n")).collect()}
     by_term = terms.groupBy("size", "term").pivot("lang", languages).agg(F.first("n"))
     most = sum((F.coalesce(F.col(f"`{lang}`"), F.lit(0)) for lang in languages), F.lit(0))
-    top = by_term.where(most > 1).orderBy(most.desc(), "size", "term").limit(MODEL_TERMS).toPandas()
+    top = by_term.where(most > 1).toPandas()  # bounded by the sample
     counts = top[languages].fillna(0).to_numpy(float)
     total = np.array([[totals.get((size, lang), 0) for lang in languages] for size in range(LONGEST + 1)], float)
-    scores = np.log((counts + 0.1) / (total[top["size"].to_numpy(int)] + 1))
+    # What a language lacks costs the same in all of them, whatever the size of their samples.
+    least = 0.1 / np.maximum(total.max(axis=1), 1)
+    kinds = top["size"].to_numpy(int)
+    scores = np.log(counts / np.maximum(total[kinds], 1) + least[kinds, None])
     tables: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
     for row, (size, term) in enumerate(zip(top["size"], top["term"])):
         tables[size][term] = row
@@ -141,22 +142,20 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, familiar: bool = False) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from the column ``text`` alone (see
-    ``LanguageModel.predict``). Columns that had these names are replaced."""
-    docs = docs.drop("lang_pred", "score")
-    names = [*docs.columns, "lang_pred", "score"]
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_TERMS
+    """``(doc_id, lang_pred, score)`` for each row of ``docs`` (doc_id, text), from the text alone (see
+    ``LanguageModel.predict``)."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was fitted on
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.predict(text, familiar) for text in batch.column("text").to_pylist()]
+            found = [sent.value.predict(text.as_py(), familiar) for text in batch.column(1)]
             languages, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names
+                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
             )
 
-    return docs.mapInArrow(predict, schema)
+    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return named.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -172,6 +171,6 @@ def fit_on_labels(docs: DataFrame) -> LanguageModel:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for the whole ``documents`` table."""
     docs = read_table(spark, tables_dir, "documents")
-    return predict_languages(docs.select("doc_id", "text"), fit_on_labels(docs)).select(
+    return predict_languages(docs, fit_on_labels(docs)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )

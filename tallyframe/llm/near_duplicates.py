@@ -73,7 +73,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        sets = [(distinct(x) >> np.uint64(32)).astype("<u4").tobytes() for x in hasher.shingles(batch.column(1))]
+        sets = [distinct(x).tobytes() for x in hasher.shingles(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
@@ -88,7 +88,7 @@ def _confirm(percent: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
+                x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
                 both = np.sort(np.concatenate((x, y)))
                 keep.append(bool(_linked(int((both[1:] == both[:-1]).sum()), len(x), len(y), percent)))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -121,7 +121,7 @@ def _compare_block(percent: int):
 
     def compare(table: pa.Table) -> pa.Table:
         ids, joined = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), "<u4") for x in table["shingles"]]
+        sets = [np.frombuffer(x.as_buffer(), "<u8") for x in table["shingles"]]
         sizes = np.array([len(x) for x in sets])
         similar = _linked(common_shingles(sets), sizes[:, None], sizes, percent)
         a, b = np.nonzero(np.triu(similar & (joined[:, None] != joined), 1))

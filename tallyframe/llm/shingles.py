@@ -24,6 +24,8 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _UNBASE = pow(_BASE, -1, 1 << 64)
 #: Texts are hashed in slices of about this many bytes, cut between words.
 _SLICE = 1 << 18
+#: The shingles of texts are made together up to this many bytes.
+_TOGETHER = 1 << 22
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -91,6 +93,15 @@ class WordHasher:
 
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text, the hashes of its shingles in text order, repeats included."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            till = max(at + 1, int(np.searchsorted(ends, before + _TOGETHER, "right")))
+            yield from self._shingles(texts.slice(at, till - at))
+            at = till
+
+    def _shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, bounds = self.words(texts)
         runs = np.zeros(max(0, len(words) - WIDTH + 1), np.uint64)
         for i in range(WIDTH):

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
+import zlib
+
 import corpus_pipeline
 from made_tables import write_tables
 from tallyframe.session import stored
@@ -35,3 +37,23 @@ def test_texts_in_an_unseen_script_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     left = {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
     assert left == {1, 3, 4, 21}
+
+
+def test_documents_keep_their_own_columns(spark, tmp_path):
+    """A whole run over documents whose columns have names that the stages use too."""
+    columns = "doc_id long, text string, lang string, score string, lang_pred string, row int, doc int, file string, _row int, _file int"
+    rest = ("s", "p", 1, 2, "f", 3, 4)
+    texts = ["the cat and the dog", "the cat  and the dog", "a dog and a cat", "12", None, " ".join(f"w{i}" for i in range(60))]
+    rows = [(i, text, "en", *rest) for i, text in enumerate(texts * 2)]
+    item = spark.createDataFrame([(1, texts[-1])], "item_id long, text string")
+    for name, kept in (("full", rows), ("empty", [])):
+        (tmp_path / name).mkdir()
+        tables = write_tables(tmp_path / name, documents=spark.createDataFrame(kept, columns), benchmark=item)
+        docs = spark.read.parquet(f"{tables}/documents.parquet")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stored(stage(spark, docs, tables))
+            assert docs.columns == [x.split()[0] for x in columns.split(", ")]
+        assert {tuple(r)[3:] for r in docs.collect()} == ({rest} if kept else set())
+        pieces = corpus_pipeline.run(spark, tables).collect()
+        assert {r.doc_id for r in pieces} == {r.doc_id for r in docs.collect()} == ({1, 2} if kept else set())
+        assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in pieces)
