@@ -23,49 +23,48 @@ from tallyframe.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number of its own for each stored row and the same at every reading:
-    the place of the row's file among all files, then the row's place in that file."""
+    """``(doc, row)``: each document as a whole, whatever its columns are called, and a number of its own,
+    the same at every reading: the place of the row's file among all files, then its place in that file."""
     docs = docs if docs.inputFiles() else stored(docs)
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
-    paths = sorted(row[0] for row in placed.select("_file").distinct().collect())  # a row a file
-    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_number long, _file string")
-    row = F.shiftleft("_number", 40) + F.col("_at")
-    return placed.join(F.broadcast(files), "_file").select(*docs.columns, row.alias("_row"))
+    placed = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    paths = sorted(row[0] for row in placed.select("file").distinct().collect())  # a row a file
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "number long, file string")
+    return placed.join(F.broadcast(files), "file").select("doc", (F.shiftleft("number", 40) + F.col("at")).alias("row"))
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
     """The texts, each with its row's number as its id."""
-    return numbered.select(F.col("_row").alias("doc_id"), "text")
+    return numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``_row`` is not in ``dropped``."""
-    left = numbered.join(stored(dropped.select("_row").distinct()), "_row", "left_anti")
-    return left.drop("_row")
+    """The documents whose ``row`` is not in ``dropped``."""
+    return numbered.join(stored(dropped.select("row").distinct()), "row", "left_anti").select("doc.*")
 
 
 def _first_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
-    """The documents without those in ``groups`` (_row, group), but with the first of each group by
+    """The documents without those in ``groups`` (row, group), but with the first of each group by
     ``order``, then by doc_id; one without a doc_id comes after the others."""
     groups = stored(groups)
-    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")
-    first = numbered.select("_row", place).join(groups, "_row").groupBy("group").agg(F.min("place").alias("place"))
-    return _without(numbered, groups.join(first.select("place._row"), "_row", "left_anti"))
+    place = F.struct(*order, F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("place")
+    first = numbered.select("row", place).join(groups, "row").groupBy("group").agg(F.min("place").alias("place"))
+    return _without(numbered, groups.join(first.select("place.row"), "row", "left_anti"))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in. Those without a letter go, and
     those of which no word and no part of a word occurs in the labelled ones."""
-    judged = predict_languages(docs, fit_on_labels(docs), familiar=True)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    numbered = _numbered(docs)
+    judged = predict_languages(_by_row(numbered), fit_on_labels(docs), familiar=True)
+    return _without(numbered, judged.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("row")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that differs in white space at most: the longest text."""
     numbered = _numbered(docs)
     copies = exact_duplicates(_by_row(numbered)).where("group_size > 1")
-    groups = copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
-    return _first_of_each(numbered, groups, (-F.length("text")).alias("less"))
+    groups = copies.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _first_of_each(numbered, groups, (-F.length("doc.text")).alias("less"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,20 +73,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     Two documents at 0.8 share a table, and so are compared, with a probability of 99.4 percent;
     at 0.85 it is 99.9."""
     numbered = _numbered(docs)
-    linked = near_duplicates(_by_row(numbered), percent=80)
-    return _first_of_each(numbered, linked.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
+    linked = stored(near_duplicates(_by_row(numbered), percent=80).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
+    several = stored(linked.where("row <> group").select("group").distinct())
+    return _first_of_each(numbered, linked.join(several, "group").select("row", "group"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     numbered = _numbered(docs)
     found = benchmark_passages(_by_row(numbered), read_table(spark, tables_dir, "benchmark"))
-    return _without(numbered, found.select(F.col("doc_id").alias("_row")))
+    return _without(numbered, found.select(F.col("doc_id").alias("row")))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens packed into sequences of 2048."""
-    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The documents' tokens packed into sequences of 2048: a row for each piece, with its ids."""
+    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
