@@ -24,6 +24,14 @@ from tallyframe.sources.tables import read_table
 
 #: Pieces packed together by one task.
 PARTITION_PIECES = 4_000
+#: A task returns pieces once their ids take this many bytes.
+HELD_BYTES = 1 << 22
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    arrays = [pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 6, kinds)]
+    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
 def _cut(json_text: str, end_id: int, capacity: int, with_ids: bool):
@@ -31,16 +39,17 @@ def _cut(json_text: str, end_id: int, capacity: int, with_ids: bool):
         encoder = text_encoder(json_text, SPACE_DROPS)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                held += len(ids)
+                if held > HELD_BYTES:
+                    yield _pieces(rows)
+                    rows, held = [], 0
+            yield _pieces(rows)
 
     return cut
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -45,7 +46,7 @@ _BETWEEN = {SPACE_JOINS: "\n", SPACE_DROPS: " \x1e "}
 #: Words encoded together.
 _TOGETHER = 100
 #: Texts are looked up together up to this many bytes.
-_LOOKED_UP = 1 << 24
+_LOOKED_UP = 1 << 22
 #: Texts with white space that word-wise encoding treats apart, by how the tokenizer treats spaces.
 _WHITE = "\t-\r\x1c-\x20\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _APART = {SPACE_JOINS: f"[{_WHITE}][{_WHITE}]|^ | $", SPACE_DROPS: "[\x1c-\x1f]"}
@@ -57,7 +58,7 @@ class TextEncoder:
     Words are remembered in two generations of up to ``capacity`` words: when the young one is
     full it becomes the old one, from which words in use are taken over again."""
 
-    def __init__(self, json_text: str, white_space: str, capacity: int = 400_000):
+    def __init__(self, json_text: str, white_space: str, capacity: int = 200_000):
         from tokenizers import Tokenizer
 
         # Spark gives a task one core; threads of the tokenizer's own would mostly wait for each other.
@@ -162,17 +163,16 @@ class TextEncoder:
             self._learn(words)
             return first + b"".join([self._young[word] for word in words])
 
-    def encode_all(self, texts: pa.Array) -> list[bytes]:
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each of ``texts``. The distinct words of many texts are looked up once, and
         their ids put in place by number."""
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        found, at = [], 0
+        at = 0
         while at < len(texts):
             before = ends[at - 1] if at else 0
             till = max(at + 1, int(np.searchsorted(ends, before + _LOOKED_UP, "right")))
-            found += self._encode_part(texts.slice(at, till - at))
+            yield from self._encode_part(texts.slice(at, till - at))
             at = till
-        return found
 
     def _encode_part(self, texts: pa.Array) -> list[bytes]:
         apart = pc.fill_null(pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, self._apart)), True)
@@ -195,8 +195,8 @@ class TextEncoder:
         table, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
         counts = sizes[numbers]
         till = np.cumsum(counts)
-        places = np.repeat(starts[numbers] - till + counts, counts)
-        places += np.arange(len(places))
+        places = np.repeat((starts[numbers] - till + counts).astype(np.int32), counts)
+        places += np.arange(len(places), dtype=np.int32)
         data, cuts = table[places].tobytes(), 4 * np.concatenate(([0], till))[bounds]
         for i, low, high in zip(np.flatnonzero(~apart.to_numpy(zero_copy_only=False)).tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
             found[i] = data[low:high]
