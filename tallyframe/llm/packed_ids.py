@@ -87,6 +87,7 @@ def _blocks(json_text: str, end_id: int, width: int, block_ids: int):
                     docs, starts, ids = [], [], []
         if docs:
             yield closed()
+        encoder.rest()
 
     return encode
 

@@ -50,6 +50,7 @@ def _cut(json_text: str, end_id: int, capacity: int, with_ids: bool):
                     yield _pieces(rows)
                     rows, held = [], 0
             yield _pieces(rows)
+        encoder.rest()
 
     return cut
 

@@ -174,6 +174,10 @@ class TextEncoder:
             yield from self._encode_part(texts.slice(at, till - at))
             at = till
 
+    def rest(self) -> None:
+        """Let go of the older words: other work may run in this process before the next texts."""
+        self._old = {}
+
     def _encode_part(self, texts: pa.Array) -> list[bytes]:
         apart = pc.fill_null(pc.or_(pc.equal(texts, ""), pc.match_substring_regex(texts, self._apart)), True)
         found: list[bytes] = [b""] * len(texts)
