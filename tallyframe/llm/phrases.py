@@ -31,8 +31,8 @@ LEAST_COUNT = 30
 TRIE_PHRASES = 1 << 19
 FILTER_BITS = 26
 #: Texts are hashed together up to this many bytes, and kept in blocks of about as many words.
-TOGETHER = 1 << 22
-BLOCK_WORDS = 1 << 20
+TOGETHER = 1 << 21
+BLOCK_WORDS = 1 << 18
 
 _BREAKS = ".,;:!?\\x0A-\\x0D"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -259,7 +259,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT, tri
     words = stored(frequent.select("salt", "lang", "word", "f").mapInArrow(_word_hashes, "lang string, word string, f long, hash long"))
     filtered = docs.sparkSession.sparkContext.broadcast(HashFilter(words))
     pieces = F.regexp_replace(F.col("text").cast("string"), f"[{_BREAKS}]+", " . ")
-    coded = stored(docs.select(F.xxhash64(_language(docs)).alias("salt"), pieces.alias("text")).mapInArrow(_coded(filtered), "words binary"))
+    coded = docs.select(F.xxhash64(_language(docs)).alias("salt"), pieces.alias("text")).mapInArrow(_coded(filtered), "words binary")
+    coded = stored(coded.hint("rebalance"))  # a task gets all its blocks at once, so none should have many
     phrases = stored(_spelled(frequent_phrases(coded, least, trie_phrases), words))
     kept = _scored(phrases, words).join(_covered(phrases), ["lang", "phrase"], "left").where(
         "longer is null or 100 * cast(longer as decimal(20, 0)) < 80 * cast(f as decimal(20, 0))"
