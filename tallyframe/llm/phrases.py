@@ -30,6 +30,8 @@ LONGEST = 4
 LEAST_COUNT = 30
 TRIE_PHRASES = 1 << 19
 FILTER_BITS = 26
+#: Tasks return their counts for this many phrases of a trie in one row.
+SHARD_PHRASES = 1 << 10
 #: Texts are hashed together up to this many bytes, and kept in blocks of about as many words.
 TOGETHER = 1 << 21
 BLOCK_WORDS = 1 << 18
@@ -167,17 +169,36 @@ def _list_windows(filters: dict) -> Callable:
 
 
 def _count_in_trie(trie) -> Callable:
+    """How often the texts of a task hold each phrase of the trie, in shards of ``SHARD_PHRASES`` phrases."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(trie.value.base), np.int64)
         for words in _blocks(batches):
             trie.value.count(words, totals)
         n = totals[trie.value.ends]
-        columns = [*trie.value.phrases[n > 0].T, n[n > 0]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x).view(np.int64)) for x in columns], [*_WORDS, "f"])
+        starts = [start for start in range(0, len(n), SHARD_PHRASES) if n[start : start + SHARD_PHRASES].any()]
+        counts = [n[start : start + SHARD_PHRASES].tobytes() for start in starts]
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array(counts, pa.binary())], ["start", "counts"])
 
     return count
 
 
+def _sum_shards(trie) -> Callable:
+    """The phrases of the shards that a task is given, with the sums of their counts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(trie.value.phrases), np.int64)
+        for batch in batches:
+            for start, counts in zip(batch.column("start").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                totals[start : start + len(counts)] += counts
+        found = np.flatnonzero(totals)
+        columns = [*trie.value.phrases[found].T, totals[found]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x).view(np.int64)) for x in columns], [*_WORDS, "f"])
+
+    return add
+
+
 def frequent_phrases(coded: DataFrame, least: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """``(w0, w1, .., f)``: the phrases of two words or more that occur ``least`` times or more in
     ``coded`` texts, as word hashes padded with 0, and how often they do."""
@@ -199,8 +220,8 @@ def frequent_phrases(coded: DataFrame, least: int, trie_phrases: int = TRIE_PHRA
         part = candidates.where(F.pmod(F.xxhash64(*_WORDS), F.lit(tries)) == number).toArrow()  # about trie_phrases rows
         phrases = np.stack([part[name].to_numpy().view(np.uint64) for name in _WORDS], axis=1)
         trie = spark.sparkContext.broadcast(PhraseTrie(phrases))
-        found = coded.mapInArrow(_count_in_trie(trie), f"{_WORD_KINDS}, f long")
-        sums = sums.unionByName(stored(found.groupBy(*_WORDS).agg(F.sum("f").alias("f"))))
+        shards = coded.mapInArrow(_count_in_trie(trie), "start long, counts binary").repartition("start")
+        sums = sums.unionByName(stored(shards.mapInArrow(_sum_shards(trie), f"{_WORD_KINDS}, f long")))
         trie.unpersist()
     return sums.where(F.col("f") >= least)
 
