@@ -98,4 +98,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "saved_run_changes": saved.saved_run_changes,
     "repeated_phrases": drafts.repeated_phrases,
     "draft_lineage": drafts.draft_lineage,
+    "phrase_search": drafts.phrase_search,
+    "word_typos": vocabulary.word_typos,
+    "feed_silence_alerts": feed.feed_silence_alerts,
 }

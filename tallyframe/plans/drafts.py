@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import counted_words_of_line, raw_words
-from tallyframe.operators import lineage, repeats
+from tallyframe.operators import lineage, phrase_index, repeats
 from tallyframe.operators.minhash import shingle_sets
-from tallyframe.session import stored
+from tallyframe.session import stored, work_root
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text_files import lines_of
 
@@ -30,3 +32,15 @@ def draft_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = shingle_sets(drafts, "draft_id", raw_words(F.col("body")))
     sets = stored(sets.join(drafts.select(F.col("draft_id").alias("id"), F.col("saved_at").alias("time")), "id"))
     return lineage.lineage(sets.select("id"), lineage.parents_by_similarity(sets)).withColumnRenamed("id", "draft_id")
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(phrase, draft_id, line_no, pos)``: where the opening lines of the drafts occur in all drafts. The
+    phrase of a draft is its first line with two counted words or more. All are looked up in an index
+    of the drafts' words, which stays in the work folder."""
+    lines = lines_of(read_table(spark, tables_dir, TABLE), id_col="draft_id")
+    lines = stored(lines.select("file_id", "line_no", counted_words_of_line(F.col("line")).alias("words")).where(F.size("words") > 1))
+    index = f"{work_root(spark)}/phrase-index-{uuid.uuid4().hex}"
+    phrase_index.write_phrase_index(lines, index)
+    opening = lines.groupBy("file_id").agg(F.min_by("words", "line_no").alias("words"))
+    return phrase_index.find_phrases(spark, index, opening).withColumnRenamed("file_id", "draft_id")

@@ -23,6 +23,7 @@ from tallyframe.plans.words import rank_words
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, stream_path
 from tallyframe.streaming import feed as jobs
+from tallyframe.streaming import silence
 from tallyframe.streaming.inputs import input_generation
 from tallyframe.streaming.kept import read_batches, read_current, summed
 
@@ -115,6 +116,21 @@ def windowed_word_count_watermark(spark: SparkSession, tables_dir: str) -> DataF
     return read_batches(spark, f"{work}/counts", jobs.HOURLY_COUNTS).select("window_start", "word", "n")
 
 
+def feed_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, silent_since, alert_at, resumed_at)``: an alert for each hour or more without a delivery from
+    a source that had sent before; ``resumed_at`` is null while the source is still silent."""
+    work = work_folder(spark, "feed_silence_alerts", tables_dir)
+    run_to_end(silence.raise_alerts(_feed(spark, tables_dir), work, f"{work}/checkpoint"))
+    alerts = read_current(spark, f"{work}/alerts", silence.ALERTS, silence.fold_alerts).where("n > 0")
+    known = silence.silences(read_current(spark, f"{work}/signs", silence.SIGNS, silence.fold_signs))
+    return alerts.join(known, ["source", "silent_us"]).select(
+        "source",
+        F.timestamp_micros("silent_us").alias("silent_since"),
+        F.timestamp_micros(F.col("silent_us") + silence.SILENCE_SECONDS * 1_000_000).alias("alert_at"),
+        F.timestamp_micros("resumed_us").alias("resumed_at"),
+    )
+
+
 def messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed table's messages, one row each (batch de-duplication on msg_id)."""
     return jobs.delivery_deltas(read_table(spark, tables_dir, TABLE))

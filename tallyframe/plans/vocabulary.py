@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.tokens import counted_tokens, counted_words
+from tallyframe.operators.typos import one_edit_apart
 from tallyframe.plans.words import count_line_words
 from tallyframe.session import stored
 from tallyframe.sources.text_files import files_from_table, text_lines
@@ -147,3 +148,9 @@ def dir_word_contrast(spark: SparkSession, tables_dir: str, min_count: int = 20)
         F.col("n").cast("double") / total.cast("double")
     )
     return joined.select("dir", "word", "n_dir", lift.alias("lift"))
+
+
+def word_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, n, suggestion, suggestion_n)``: likely misspellings, which are the counted words one edit
+    away from a word that occurs more often."""
+    return one_edit_apart(count_line_words(_lines(spark, tables_dir)))
