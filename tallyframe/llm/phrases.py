@@ -32,6 +32,8 @@ TRIE_PHRASES = 1 << 19
 FILTER_BITS = 26
 #: Tasks return their counts for this many phrases of a trie in one row.
 SHARD_PHRASES = 1 << 10
+#: One in this many blocks is searched for all frequent phrases, the others for those not found there.
+FEW_BLOCKS = 16
 #: Texts are hashed together up to this many bytes, and kept in blocks of about as many words.
 TOGETHER = 1 << 21
 BLOCK_WORDS = 1 << 18
@@ -152,8 +154,9 @@ def _count_windows(length: int, shorter) -> Callable:
     return count
 
 
-def _list_windows(filters: dict) -> Callable:
-    """The words of the windows that may be frequent, with their hash."""
+def _list_windows(filters: dict, missing=None) -> Callable:
+    """The words of the windows that may be frequent, with their hash; with the filter ``missing``, only
+    of those that pass it too."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _blocks(batches):
@@ -161,6 +164,8 @@ def _list_windows(filters: dict) -> Callable:
                 hashes = window_hashes(words, length)
                 at = np.flatnonzero(_open_windows(words, length, filters.get(length - 1)))
                 at = at[frequent.value.passes(hashes[at])]
+                if missing is not None:
+                    at = at[missing.value.passes(hashes[at])]
                 hashes, first = np.unique(hashes[at], return_index=True)
                 columns = [words[at[first] + i] if i < length else np.zeros(len(first), np.uint64) for i in range(LONGEST)]
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (hashes, *columns)], ["hash", *_WORDS])
@@ -212,8 +217,16 @@ def frequent_phrases(coded: DataFrame, least: int, trie_phrases: int = TRIE_PHRA
     often = counted[0]
     for more in counted[1:]:
         often = often.unionByName(more)
-    listed = coded.mapInArrow(_list_windows(filters), f"hash long, {_WORD_KINDS}").distinct()
-    candidates = stored(listed.join(often, "hash", "left_semi").select(*_WORDS))
+
+    def listed(blocks: DataFrame, missing=None) -> DataFrame:
+        found = blocks.mapInArrow(_list_windows(filters, missing), f"hash long, {_WORD_KINDS}").distinct()
+        return stored(found.join(often, "hash", "left_semi"))
+
+    # Most frequent phrases stand in any few blocks; the other blocks only list those that are missing there.
+    few = F.pmod(F.xxhash64("words"), F.lit(FEW_BLOCKS)) == 0
+    first = listed(coded.where(few))
+    missing = spark.sparkContext.broadcast(HashFilter(often.join(first, "hash", "left_anti")))
+    candidates = stored(first.unionByName(listed(coded.where(~few), missing)).select(*_WORDS).distinct())
     tries = -(-candidates.count() // trie_phrases)
     sums = spark.createDataFrame([], f"{_WORD_KINDS}, f long")
     for number in range(tries):

@@ -8,6 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyframe.llm import phrases
 from tallyframe.llm.phrases import collocations
 from tallyframe.llm.quality_rules import judge_quality
 from tallyframe.llm.spelling_variants import letter_runs, near_words, spelling_variants
@@ -131,11 +132,14 @@ def plain_collocations(texts, langs, top, least):
             yield lang, rank, p.decode(), -a, left, right, total[lang], -score
 
 
-def test_collocations_against_plain_counts(spark):
+def test_collocations_against_plain_counts(spark, monkeypatch):
     rng = random.Random(7)
     langs = ("en", None, "de")
     texts = ODD + ["".join(rng.choice(["a", "B", "c", "é", "dd"]) + rng.choice([" ", " ", " ", "\t ", ". ", "\n"]) for _ in range(200)) for _ in range(12)]
     want = set(plain_collocations(texts, langs, 15, 4))
     assert set(map(tuple, collocations(table(spark, texts, langs), 15, 4, trie_phrases=40).collect())) == want
     assert len(want) == 45
+    monkeypatch.setattr(phrases, "FEW_BLOCKS", 2)  # so that some of these few blocks are searched first
+    scattered = table(spark, texts, langs).repartition(40)
+    assert set(map(tuple, collocations(scattered, 15, 4, trie_phrases=40).collect())) == want
     assert collocations(table(spark, [])).count() == 0
