@@ -4,7 +4,8 @@ Texts are compared without their white space: two documents are copies when the
 their texts without space, tab, line feed, vertical tab, form feed and carriage return are equal.
 
 The index keeps one entry for each live digest (``digest, copies, chars, keep_id``), dealt out over
-shards by the digest's first bytes, and a cuckoo filter for each shard. A digest that the filter
+shards by the digest's hash, and a cuckoo filter for each shard. A table enters in parts, so that the
+later ones meet the digests of the earlier ones. Shards that outgrow their size are dealt out anew. A digest that the filter
 does not know is new and enters without a search. A hit may be false, so it is verified against the
 shard's stored digests. Digests without copies left are deleted from the filter. A filter that
 overflows is built anew at twice the size from the stored digests.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from tallyframe.session import stored
 from tallyframe.sources.tables import read_table
 
-#: Live digests for each shard of a new index.
+#: Documents for each shard of an index.
 SHARD_DIGESTS = 4_000
+#: A new index takes its documents in this many inserts.
+PARTS = 2
 
 SLOTS = 4
 _MAX_MOVES = 200
@@ -88,8 +91,10 @@ class CuckooFilter:
                     break
 
 
-#: An index row is an entry, or a shard's filter in ``slots`` with the other columns null.
-INDEX = "shard long, digest binary, copies long, chars long, keep_id long, slots binary"
+#: An index row is an entry, or a shard's filter in ``slots`` without a digest. Numbers are never null,
+#: as pandas would round them then; ``unnamed`` marks a ``keep_id`` that is.
+INDEX = "shard long, digest binary, copies long, chars long, unnamed boolean, keep_id long, slots binary"
+_ENTRY = ["copies", "chars", "unnamed", "keep_id"]
 
 
 def _keys(digests: pd.Series) -> np.ndarray:
@@ -101,10 +106,11 @@ def _update_shard(state: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
     of what is stored (no copies: to delete)."""
     shard = int((changes if len(changes) else state)["shard"].iloc[0])
     saved = state.loc[state["digest"].isna(), "slots"]
-    entries = state.loc[state["digest"].notna(), ["digest", "copies", "chars", "keep_id"]].set_index("digest")
-    filled = CuckooFilter(
-        np.frombuffer(saved.iloc[0], np.uint16).reshape(-1, SLOTS).copy() if len(saved) else np.zeros((16, SLOTS), np.uint16)
-    )
+    entries = state.loc[state["digest"].notna(), ["digest", *_ENTRY]].set_index("digest")
+    if len(saved):
+        filled = CuckooFilter(np.frombuffer(saved.iloc[0], np.uint16).reshape(-1, SLOTS).copy())
+    else:  # a new shard, or one dealt out anew
+        filled = CuckooFilter.of(_keys(entries.index))
     if len(changes):
         changes = changes.set_index("digest")
         maybe = filled.contains(_keys(changes.index))
@@ -115,10 +121,10 @@ def _update_shard(state: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
         new = changes.index[~stored_too & (changes["copies"] > 0).to_numpy()]
         merged = pd.concat([
             entries[~entries.index.isin(changes.index[stored_too & changes["whole"].to_numpy()])],
-            changes.loc[changes["copies"] > 0, ["copies", "chars", "keep_id"]],
+            changes.loc[changes["copies"] > 0, _ENTRY],
         ])
         if stored_too.any():
-            merged = merged.sort_values(["chars", "keep_id"], ascending=[False, True])
+            merged = merged.sort_values(["chars", "unnamed", "keep_id"], ascending=[False, False, True])
             copies = merged.groupby(level=0)["copies"].sum()
             merged = merged[~merged.index.duplicated()]
             merged["copies"] = copies
@@ -126,10 +132,8 @@ def _update_shard(state: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
         if len(new) and not filled.insert(_keys(new)):
             filled = CuckooFilter.of(_keys(entries.index), 2 * len(filled.table))
     rows = entries.rename_axis("digest").reset_index().assign(shard=shard, slots=None)
-    own = pd.DataFrame([{"shard": shard, "slots": filled.table.tobytes()}])
-    return pd.concat([rows, own])[["shard", "digest", "copies", "chars", "keep_id", "slots"]].astype(
-        {"copies": "Int64", "chars": "Int64", "keep_id": "Int64"}
-    )
+    own = pd.DataFrame([dict.fromkeys(_ENTRY, 0) | {"shard": shard, "digest": None, "unnamed": False, "slots": filled.table.tobytes()}])
+    return (pd.concat([rows, own]) if len(rows) else own)[["shard", "digest", *_ENTRY, "slots"]]
 
 
 def text_digest(text: Column) -> Column:
@@ -150,33 +154,46 @@ class DigestIndex:
     """The live documents (``members``: doc_id, digest, chars) and the sharded index of their
     digests. Every change returns a new index and leaves the old one as it was."""
 
-    def __init__(self, members: DataFrame, rows: DataFrame | None, shards: int):
-        self.members, self._rows, self._shards = members, rows, shards
+    def __init__(self, members: DataFrame, rows: DataFrame, shards: int, shard_digests: int):
+        self.members, self._rows, self._shards, self._shard_digests = members, rows, shards, shard_digests
 
     @classmethod
-    def build(cls, docs: DataFrame, shard_digests: int = SHARD_DIGESTS) -> DigestIndex:
-        """An index of ``docs`` (doc_id, text)."""
+    def build(cls, docs: DataFrame, shard_digests: int = SHARD_DIGESTS, parts: int = PARTS) -> DigestIndex:
+        """An index of ``docs`` (doc_id, text), inserted in ``parts``."""
         members = stored(digests(docs))
         shards = -(-members.count() // shard_digests) or 1
-        return cls(members, None, shards)._changed(members, members)
+        index = cls(members, members.sparkSession.createDataFrame([], INDEX), shards, shard_digests)
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+        for number in range(parts):
+            index = index._changed(members, members.where(part == number))
+        return index
 
     def _changed(self, members: DataFrame, touched: DataFrame, whole: bool = False) -> DigestIndex:
         copy = F.struct((-F.col("chars")).alias("less"), F.col("doc_id"))
         best = F.min(F.when(F.col("chars").isNotNull(), copy)).alias("best")
+        shard = F.pmod(F.xxhash64("digest"), F.lit(self._shards)).alias("shard")
         changes = touched.groupBy("digest").agg(F.count("chars").alias("copies"), best).select(
-            F.pmod(F.xxhash64("digest"), F.lit(self._shards)).alias("shard"), "digest", "copies",
-            (-F.col("best.less")).alias("chars"), F.col("best.doc_id").alias("keep_id"), F.lit(whole).alias("whole"),
+            shard, "digest", "copies", F.coalesce(-F.col("best.less"), F.lit(0)).alias("chars"),
+            F.col("best.doc_id").isNull().alias("unnamed"), F.coalesce("best.doc_id", F.lit(0)).alias("keep_id"),
+            F.lit(whole).alias("whole"),
         )
-        rows = self._rows
-        if rows is None:
-            rows = members.sparkSession.createDataFrame([], INDEX)
-        updated = rows.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_shard, INDEX)
-        return DigestIndex(members, stored(updated), self._shards)
+        updated = self._rows.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_shard, INDEX)
+        return DigestIndex(members, stored(updated), self._shards, self._shard_digests)
+
+    def _grown(self, members: DataFrame) -> DigestIndex:
+        """The index with enough shards for ``members``: where they need more than twice as many as there
+        are, the entries are dealt out anew, and the next change fills the new shards' filters."""
+        needed = -(-members.count() // self._shard_digests)
+        if needed <= 2 * self._shards:
+            return self
+        shard = F.pmod(F.xxhash64("digest"), F.lit(needed))
+        return DigestIndex(self.members, self._rows.where("digest is not null").withColumn("shard", shard), needed, self._shard_digests)
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """The index with ``docs`` (doc_id, text), none of which is in it yet."""
         new = stored(digests(docs))
-        return self._changed(self.members.unionByName(new), new)
+        members = self.members.unionByName(new)
+        return self._grown(members)._changed(members, new)
 
     def delete(self, doc_ids: DataFrame) -> DigestIndex:
         """The index without the documents in ``doc_ids`` (doc_id)."""
@@ -190,7 +207,8 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """``(digest, copies, chars, keep_id)`` of every live digest."""
-        return self._rows.where("digest is not null").select("digest", "copies", "chars", "keep_id")
+        keep = F.when(~F.col("unnamed"), F.col("keep_id")).alias("keep_id")
+        return self._rows.where("digest is not null").select("digest", "copies", "chars", keep)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from tallyframe.llm import exact_duplicates as exact
 from tallyframe.llm.exact_duplicates import CuckooFilter, DigestIndex, exact_duplicates
 from tallyframe.llm.near_duplicates import near_duplicates
 from tallyframe.llm.shingles import WordHasher
@@ -47,6 +49,27 @@ def test_index_follows_inserts_and_deletes(spark, documents):
     assert state(index) == [(1, 1, 8), (2, 2, 1)]
 
 
+def test_a_small_index_grows_and_keeps_large_ids(spark, documents):
+    index = DigestIndex.build(documents(["a", "b"]), shard_digests=2)
+    big = (1 << 60) + 1
+    rows = [(big + i, f"{i % 40} ") for i in range(80)] + [(None, "39 "), (big + 99, "a")]
+    index = index.insert(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert index._rows.where("slots is not null").count() > 10
+    got = {(r.copies, r.chars, r.keep_id) for r in index.entries().collect()}
+    want = {(2, 2 + (i > 9), big + i) for i in range(39)} | {(3, 3, None), (2, 1, 0), (1, 1, 1)}
+    assert got == want and index.entries().count() == 42
+
+
+def test_a_copy_in_a_later_insert_is_found_through_the_filter(monkeypatch):
+    row = {"shard": 0, "digest": bytes(range(32)), "copies": 1, "chars": 4, "unnamed": False, "keep_id": 5, "whole": False}
+    first = exact._update_shard(pd.DataFrame(columns=["shard", "digest", *exact._ENTRY, "slots"]), pd.DataFrame([row]))
+    entries = lambda: exact._update_shard(first, pd.DataFrame([row | {"keep_id": 3}])).dropna(subset="digest")
+    assert entries()[["copies", "keep_id"]].values.tolist() == [[2, 3]]
+    # A filter that knows nothing lets the digest in a second time.
+    monkeypatch.setattr(CuckooFilter, "contains", lambda self, keys: np.zeros(len(keys), bool))
+    assert len(entries()) == 2
+
+
 def test_duplicates_of_nothing(documents):
     assert exact_duplicates(documents([])).count() == 0
     assert near_duplicates(documents([])).count() == 0
