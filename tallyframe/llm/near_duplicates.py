@@ -116,15 +116,31 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.int64)
 
 
+def joining_links(near: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join what the symmetric matrix ``near`` connects, given that members with
+    the same value in ``joined`` are connected already: one for each such value but the first of a group."""
+    near = near | (joined[:, None] == joined)
+    root = np.arange(len(joined))
+    while True:
+        low = np.where(near, root, len(root)).min(axis=1, initial=len(root))
+        low = low[low]  # a root's own root is as near
+        if (low == root).all():
+            break
+        root = low
+    _, firsts = np.unique(joined, return_index=True)
+    firsts = firsts[joined[firsts] != joined[root[firsts]]]
+    return root[firsts], firsts
+
+
 def _compare_block(percent: int):
-    """Links between the members of a group of at most two blocks that are not joined yet."""
+    """Compares all members of a group of at most two blocks and links those that are connected but not
+    joined yet. There are fewer links than members, however many of them are similar to each other."""
 
     def compare(table: pa.Table) -> pa.Table:
         ids, joined = table["doc_id"].to_numpy(), table["component"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), "<u8") for x in table["shingles"]]
         sizes = np.array([len(x) for x in sets])
-        similar = _linked(common_shingles(sets), sizes[:, None], sizes, percent)
-        a, b = np.nonzero(np.triu(similar & (joined[:, None] != joined), 1))
+        a, b = joining_links(_linked(common_shingles(sets), sizes[:, None], sizes, percent), joined)
         return pa.table({"a": ids[a], "b": ids[b]})
 
     return compare

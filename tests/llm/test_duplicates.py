@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from tallyframe.llm import exact_duplicates as exact
 from tallyframe.llm.exact_duplicates import CuckooFilter, DigestIndex, exact_duplicates
-from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm.near_duplicates import joining_links, near_duplicates
 from tallyframe.llm.shingles import WordHasher
 
 ODD = ["", None, " \n", "one", "ONE ", "o ne", "a b c d e f", "a b c d e f", "É x", "é x", "y" * 300_000]
@@ -101,6 +101,25 @@ def test_near_duplicates_against_all_pairs(documents):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(x) for x in sets]
 
 
+def _groups(n, links):
+    root = list(range(n))
+    for a, b in links:
+        low, high = sorted((root[a], root[b]))
+        root = [low if x == high else x for x in root]
+    return root
+
+
+def test_few_links_join_what_all_links_join():
+    rng = np.random.default_rng(3)
+    for n, share in [(1, 0), (30, 0.03), (60, 0.02), (60, 1), (200, 0.006)]:
+        near = np.triu(rng.random((n, n)) < share, 1)
+        near, joined = near | near.T | np.eye(n, dtype=bool), rng.integers(0, n, n)
+        known = [(a, b) for a, b in combinations(range(n), 2) if joined[a] == joined[b]]
+        links = list(zip(*(x.tolist() for x in joining_links(near, joined))))
+        assert _groups(n, known + links) == _groups(n, known + np.argwhere(near).tolist())
+        assert len(links) < len(set(joined.tolist()))
+
+
 def test_shingles_are_distinct_like_word_runs():
     texts = ["a b c d e f a b c d e", "A B c d e", "x", None, "", "ab c d e f", "a bc d e f"]
     got = [set(x.tolist()) for x in WordHasher().shingles(pa.array(texts))]
