@@ -101,4 +101,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "phrase_search": drafts.phrase_search,
     "word_typos": vocabulary.word_typos,
     "feed_silence_alerts": feed.feed_silence_alerts,
+    "draft_edits": drafts.draft_edits,
+    "feed_to_files": feed.feed_to_files,
 }

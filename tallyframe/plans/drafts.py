@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import counted_words_of_line, raw_words
-from tallyframe.operators import lineage, phrase_index, repeats
+from tallyframe.operators import lineage, phrase_index, repeats, word_edits
 from tallyframe.operators.minhash import shingle_sets
 from tallyframe.session import stored, work_root
 from tallyframe.sources.tables import read_table
@@ -24,13 +24,29 @@ def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.repeated_phrases(lines.select("file_id", "line_no", counted_words_of_line(F.col("line")).alias("words")))
 
 
+def _timed_sets(drafts: DataFrame) -> DataFrame:
+    """``(id, time, shingles)`` of the drafts with three words or more."""
+    sets = shingle_sets(drafts, "draft_id", raw_words(F.col("body")))
+    return stored(sets.join(drafts.select(F.col("draft_id").alias("id"), F.col("saved_at").alias("time")), "id"))
+
+
+def draft_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(draft_id, parent, dropped_words, added_words, changes)``: how each draft with a parent, as in
+    ``draft_lineage``, differs from it: the fewest words to drop and to add, and where."""
+    drafts = read_table(spark, tables_dir, TABLE)
+    parents = stored(lineage.parents_by_similarity(_timed_sets(drafts)).select("id", "parent"))
+    # Stored words carry no partitioning, so those of a draft that was copied often are split over tasks.
+    words = stored(drafts.select("draft_id", raw_words(F.col("body")).alias("words")))
+    old = words.select(F.col("draft_id").alias("parent"), F.col("words").alias("old"))
+    new = words.select(F.col("draft_id").alias("id"), F.col("words").alias("new"))
+    return word_edits.edits(parents.join(old, "parent").join(new, "id")).withColumnRenamed("id", "draft_id")
+
+
 def draft_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(draft_id, parent, jaccard, root, depth)``: each draft with the earlier one it is most similar to,
     from a similarity of 0.5 of their three-word runs, and the original that these lead to. Drafts with
     fewer than three words are left out."""
-    drafts = read_table(spark, tables_dir, TABLE)
-    sets = shingle_sets(drafts, "draft_id", raw_words(F.col("body")))
-    sets = stored(sets.join(drafts.select(F.col("draft_id").alias("id"), F.col("saved_at").alias("time")), "id"))
+    sets = _timed_sets(read_table(spark, tables_dir, TABLE))
     return lineage.lineage(sets.select("id"), lineage.parents_by_similarity(sets)).withColumnRenamed("id", "draft_id")
 
 

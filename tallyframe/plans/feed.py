@@ -23,7 +23,7 @@ from tallyframe.plans.words import rank_words
 from tallyframe.session import work_root
 from tallyframe.sources.tables import read_table, stream_path
 from tallyframe.streaming import feed as jobs
-from tallyframe.streaming import silence
+from tallyframe.streaming import daily_files, silence
 from tallyframe.streaming.inputs import input_generation
 from tallyframe.streaming.kept import read_batches, read_current, summed
 
@@ -131,6 +131,14 @@ def feed_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(source, day, lines, body)``: the feed as a plain text file per source and UTC day of sending, each
+    message once and in the order of seq, read back from the files."""
+    work = work_folder(spark, "feed_to_files", tables_dir)
+    run_to_end(daily_files.write_daily_files(_feed(spark, tables_dir), work, f"{work}/checkpoint"))
+    return daily_files.daily_files(spark, work)
+
+
 def messages_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed table's messages, one row each (batch de-duplication on msg_id)."""
     return jobs.delivery_deltas(read_table(spark, tables_dir, TABLE))
