@@ -100,16 +100,23 @@ def lines_of(
     return exploded.select("file_id", *keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+#: Session setting with the number of partitions that ``text_lines`` deals lines out to.
+LINE_PARTITIONS = "tallyframe.text.linePartitions"
+
+
 def text_lines(
-    spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), table: str = "text_files"
+    spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), table: str = "text_files", partitions: int | None = None
 ) -> DataFrame:
     """Numbered lines of the non-hidden files of the ``text_files`` table, with ``keep`` file
     columns.
 
-    Spreading lines rather than files matters when a few files hold most of the text: their lines
-    land on every task instead of on the few that hold those files."""
+    Lines stay in the task that reads their file, which needs no shuffle. Where the table is a single
+    Parquet file, or a few texts hold most of the lines, that leaves most tasks idle: ``partitions``, or
+    the session setting ``tallyframe.text.linePartitions``, then deals the lines out to so many."""
     files = visible_files(read_table(spark, tables_dir, table))
-    return lines_of(files, keep=keep)
+    lines = lines_of(files, keep=keep)
+    partitions = partitions or int(spark.conf.get(LINE_PARTITIONS, "0"))
+    return lines.repartition(partitions, "file_id", "line_no") if partitions else lines
 
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.carry import carry_forward
-from tallyframe.plans.pairs import count_pairs, file_pairs, rank_pairs
+from tallyframe.plans.pairs import count_pairs, file_pairs, rank_pairs, ranked_pairs
 from tallyframe.plans.words import count_normalized_words, count_raw_words, rank_words
+from tallyframe.sources.text_files import LINE_PARTITIONS, text_lines
 
-from made_tables import make_files
+from made_tables import make_files, write_tables
 
 
 def rows(df, *cols):
@@ -142,3 +143,15 @@ def test_very_long_runs_of_marks(spark):
     files = make_files(spark, ["alpha " + "-" * 1_000_000 + " beta"])
     assert rows(count_normalized_words(files), "word", "n") == [("alpha", 1)]
     assert count_pairs(file_pairs(files)).count() >= 0
+
+
+def test_lines_dealt_out_give_the_same_pairs(spark, tmp_path):
+    bodies = ["one two\n\nthree four\n" * 30, None, "", "two one"]
+    tables = write_tables(tmp_path, text_files=make_files(spark, bodies))
+    want = [tuple(r) for r in ranked_pairs(spark, tables).orderBy("rank").collect()]
+    spark.conf.set(LINE_PARTITIONS, "5")
+    try:
+        assert text_lines(spark, tables).rdd.getNumPartitions() == 5
+        assert [tuple(r) for r in ranked_pairs(spark, tables).orderBy("rank").collect()] == want != []
+    finally:
+        spark.conf.unset(LINE_PARTITIONS)
