@@ -37,7 +37,9 @@ def write_daily_files(stream: DataFrame, work: str, checkpoint: str, available_n
         landed = read_current(batch.sparkSession, deliveries, jobs.DELIVERIES, jobs.fold_deliveries, before=batch_id + 1)
         touched = _lines(batch).select("source", "day").distinct()
         lines = _lines(landed).join(touched, ["source", "day"], "left_semi")
-        ordered = lines.repartition("source", "day").sortWithinPartitions("source", "day", "seq", "msg_id")
+        # Dealt out by a hash of its own: Spark may reuse the join's shuffle for one by the same columns, and
+        # read it in pieces, which would split each file.
+        ordered = lines.repartition(F.xxhash64("source", "day")).sortWithinPartitions("source", "day", "seq", "msg_id")
         ordered.select("source", "day", F.col("line").alias("value")).write.mode("overwrite").partitionBy("source", "day").option(
             "lineSep", "\n"
         ).text(batch_folder(f"{work}/files", batch_id))
@@ -55,7 +57,5 @@ def daily_files(spark: SparkSession, work: str) -> DataFrame:
         return spark.createDataFrame([], "source string, day date, lines long, body string")
     # An empty name has no folder of its own and is read back as null.
     files = spark.read.schema(_FILES).text(f"{work}/files", wholetext=True).withColumn("source", F.coalesce("source", F.lit("")))
-    newest = files.groupBy("source", "day").agg(F.max("batch_id").alias("batch_id"))
-    return files.join(newest, ["source", "day", "batch_id"]).join(lines, ["source", "day"]).select(
-        "source", "day", "lines", F.col("value").alias("body")
-    )
+    newest = files.groupBy("source", "day").agg(F.max_by("value", "batch_id").alias("body"))
+    return newest.join(lines, ["source", "day"]).select("source", "day", "lines", "body")

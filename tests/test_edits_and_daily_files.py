@@ -70,6 +70,24 @@ def test_daily_files_follow_late_messages_and_restarts(spark, tmp_path):
             assert set(got) == files and len(got) == len(files)
 
 
+def test_each_day_is_one_file_when_the_feed_is_joined_by_shuffling(spark, tmp_path):
+    rows = [_message(i, f"s{i % 3}", 400 - i, 1 + i % 2, 5, f"line {i}") for i in range(400)]
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(4).write.parquet(feed)
+    # As with a large feed: the join is planned with a shuffle, and turns out small enough to broadcast.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        run_to_end(write_daily_files(read_feed_stream(spark, feed), work, f"{work}/checkpoint"))
+        got = {(r.source, r.day.day): r.body for r in daily_files(spark, work).collect()}
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert len(list((tmp_path / "work" / "files").rglob("*.txt"))) == 6
+    assert got == {(f"s{s}", 1 + d): "".join(f"line {i}\n" for i in range(399, -1, -1) if (i % 3, i % 2) == (s, d)) for s in range(3) for d in range(2)}
+
+
 def test_an_empty_feed_gives_no_files(spark, tmp_path):
     tables = write_tables(tmp_path, line_feed=spark.createDataFrame([_message(1, "a", 1, 1, 1, None)], FEED_SCHEMA))
     assert feed_to_files(spark, tables).count() == 0
