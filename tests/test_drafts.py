@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from made_tables import write_tables
+from tallyframe.operators import repeats
 from tallyframe.operators.repeats import repeated_phrases
 from tallyframe.plans.drafts import draft_lineage
 from tallyframe.plans.saved import saved_run_changes
@@ -31,6 +32,21 @@ def test_phrases_of_any_length(spark):
     assert repeated_phrases(frame.where("false")).count() == 0
 
 
+def test_words_that_do_not_recur_are_not_stored_again(spark, monkeypatch):
+    rows, keep = [], repeats.stored
+
+    def counted(frame):
+        out = keep(frame)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    lines = [(i, 1, [f"w{i}x{j}" for j in range(10)]) for i in range(200)] + [(300 + i, 1, list("abcdefgh")) for i in range(5)]
+    frame = spark.createDataFrame(lines, "file_id long, line_no int, words array<string>")
+    assert [tuple(r) for r in repeated_phrases(frame).collect()] == [("a b c d e f g h", 8, 5, 5)]
+    assert sum(rows) < sum(len(words) for *_, words in lines)
+
+
 def test_drafts_lead_to_their_originals(spark, tmp_path):
     rng, start = random.Random(2), datetime(2026, 3, 1, tzinfo=timezone.utc)
     rows = [(100, start, None), (101, start, ""), (102, start, "two words")]
